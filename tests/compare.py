@@ -31,6 +31,8 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            v = dict(zip(v["key"], v["value"]))
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
