@@ -51,15 +51,24 @@ def split_matched(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def attribute_views(pay: DataFrame, view: DataFrame,
                     lookback: timedelta = ONE_DAY) -> DataFrame:
-    """Distinct (period, user_id, shop_id, pay_time, view_time) with pay_time - lookback < view_time <= pay_time."""
-    pays = payment_times(pay).withColumn("_b", _bucket("pay_time", lookback))
-    pays = pays.withColumn("bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b")))).drop("_b")
-    views = view_times(view).withColumn("bucket", _bucket("view_time", lookback))
+    """Distinct (period, user_id, shop_id, pay_time, view_time) with pay_time - lookback < view_time <= pay_time.
+
+    Both sides are hash-partitioned once on the join key (period, user, shop, bucket) and
+    de-duplicated inside those partitions, so the join needs no further shuffle.
+    """
+    join_keys = KEYS + ["bucket"]
+    pays = (pay.select(*KEYS, F.col("event_time").alias("pay_time"))
+            .withColumn("_b", _bucket("pay_time", lookback))
+            .withColumn("bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b")))).drop("_b")
+            .repartition(*join_keys).dropDuplicates())
+    views = (view.select(*KEYS, F.col("event_time").alias("view_time"))
+             .withColumn("bucket", _bucket("view_time", lookback))
+             .repartition(*join_keys).dropDuplicates())
     cond = ((views.view_time > pays.pay_time - interval(lookback))
             & (views.view_time <= pays.pay_time))
     joined = pays.alias("p").join(
         views.alias("v"),
-        [F.col(f"p.{k}") == F.col(f"v.{k}") for k in KEYS + ["bucket"]] + [cond],
+        [F.col(f"p.{k}") == F.col(f"v.{k}") for k in join_keys] + [cond],
         "inner")
     return joined.select(*[F.col(f"p.{k}").alias(k) for k in KEYS],
                          F.col("p.pay_time"), F.col("v.view_time"))
