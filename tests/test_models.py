@@ -56,3 +56,13 @@ def test_nearest_centre_ties_go_low(spark):
     centres = spark.createDataFrame([(0, 0, 2.0), (1, 1, 0.0)], "cluster int, slot int, value double")
     r = nearest_centres(vectors, centres.where(F.col("value") != 0), 2).first()
     assert (r["cluster"], r["distance_sq"]) == (0, 1.0)
+
+
+def test_sweep_reports_each_k(spark):
+    from shoplytics.operators.segments import sweep
+    vectors = spark.createDataFrame(
+        [(i, 2, [0, 1], [float(i % 5), float(i % 7)]) for i in range(1, 60)],
+        "user_id long, size int, indices array<int>, values array<double>")
+    costs = sweep(vectors, [2, 4, 8])
+    assert [k for k, _ in costs] == [2, 4, 8]
+    assert all(c >= 0 for _, c in costs)
