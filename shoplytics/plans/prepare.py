@@ -32,7 +32,8 @@ def monthly_payments(spark: SparkSession, tables: str, out: str | None = None) -
     rows = inp.periodic("user_pay").select("period", "user_id", "shop_id", "event_time")
     for period in PERIOD_MONTHS:
         write_month(rows.where(F.col("period") == period), table, period)
-    return read_month(spark, table, list(PERIOD_MONTHS))
+    return read_month(spark, table, list(PERIOD_MONTHS)).select(
+        "period", "user_id", "shop_id", "event_time")
 
 
 def payment_dedup(spark: SparkSession, tables: str) -> DataFrame:
