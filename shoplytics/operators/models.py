@@ -29,7 +29,7 @@ def assemble(cols: list[str], out: str = "features") -> VectorAssembler:
 
 
 def purchase_classifier(cols: list[str] = MODEL_FEATURES, scale: bool = True,
-                        max_iter: int = 1000, tol: float = 1e-12) -> Pipeline:
+                        max_iter: int = 1000, tol: float = 1e-9) -> Pipeline:
     """Assembler, optional standard scaler, and logistic regression without intercept or penalty."""
     stages = [assemble(cols, "raw_features" if scale else "features")]
     if scale:

@@ -13,12 +13,21 @@ from shoplytics.plans.snapshots import latest_snapshot, read_month, write_month,
 
 
 def conform_events(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Typed payment and view rows; rows with a missing or malformed time go to `rejects`."""
+    """Typed payment and view rows; rows with a missing or malformed time are quarantined.
+
+    One scan and one write: accepted and rejected rows land in one table partitioned by
+    `outcome`, and the accepted partition is returned.
+    """
     inp = Inputs(spark, tables)
     accepted, rejects = events.conform_events(inp.pay, inp.view, inp.periods)
-    path = run_dir(spark, "conform_events", out)
-    written(spark, rejects, f"{path}/rejects")
-    return written(spark, accepted, f"{path}/events")
+    both = (accepted.withColumn("time_stamp", F.lit(None).cast("string"))
+            .withColumn("reason", F.lit(None).cast("string"))
+            .withColumn("outcome", F.lit("accepted"))
+            .unionByName(rejects.withColumn("outcome", F.lit("rejected")),
+                         allowMissingColumns=True))
+    table = written(spark, both, run_dir(spark, "conform_events", out), partition_by=["outcome"])
+    return table.where(F.col("outcome") == "accepted").select(
+        "source", "user_id", "shop_id", "event_time", "period", "landed_at")
 
 
 def monthly_payments(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
