@@ -54,15 +54,16 @@ def month_key(ts) -> Column:
 
 
 def period_of(ts, periods: dict[str, str] | None = None, other: str | None = None) -> Column:
-    """Name of the period whose month holds `ts`; `other` (default null) for any other month."""
+    """Name of the period whose month holds `ts`; `other` (default null) for any other month.
+
+    The month is read from the timestamp's text, so `ts` is referenced once and the lookup is
+    a small literal map.
+    """
     periods = periods or PERIOD_MONTHS
-    c = _col(ts)
-    expr = None
-    for name, month in periods.items():
-        year, mon = (int(x) for x in month.split("-"))
-        cond = (F.year(c) == year) & (F.month(c) == mon)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(other))
+    month = F.substring(_col(ts).cast("string"), 1, 7)
+    lookup = F.create_map(*[F.lit(x) for name, m in periods.items() for x in (m, name)])
+    found = F.try_element_at(lookup, month)
+    return found if other is None else F.coalesce(found, F.lit(other))
 
 
 def month_range(month: str) -> tuple[str, str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.times import PERIOD_MONTHS, in_month, parse_event_time, period_of
+from shoplytics.functions.times import PERIOD_MONTHS, parse_event_time, period_of
 
 EVENT_COLUMNS = ("user_id", "shop_id", "time_stamp", "landed_at")
 
@@ -47,11 +47,8 @@ def in_periods(events: DataFrame, time_col: str = "event_time",
     """Rows whose time falls in one of the named periods' months, with a `period` column."""
     periods = periods or PERIOD_MONTHS
     chosen = {k: v for k, v in periods.items() if names is None or k in names}
-    cond = None
-    for month in chosen.values():
-        c = in_month(time_col, month)
-        cond = c if cond is None else (cond | c)
-    return events.where(cond).withColumn("period", period_of(time_col, chosen))
+    return (events.withColumn("period", period_of(time_col, chosen))
+            .where(F.col("period").isNotNull()))
 
 
 def payment_dedup(events: DataFrame) -> DataFrame:
