@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.session import stored
+
 OCCURRENCE_CHUNK = 10_000
 HASH_BUCKETS = 1 << 30
 
@@ -68,14 +70,14 @@ def hash_split(df: DataFrame, weights: list[float], seed: int,
 def with_position(df: DataFrame, order_cols: list, name: str = "position") -> DataFrame:
     """Rows numbered from 1 in the total order of `order_cols` (ascending, nulls first).
 
-    Rows tied on every order column must be interchangeable for the numbering to be fixed.
+    Rows tied on every order column must be interchangeable for the numbering to be fixed. The
+    sorted rows are written once, so range sizes and rows always come from the same ranges.
     """
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    local = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id()
-         - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_local"))
+    rows = stored(ranged.withColumn("_row", F.monotonically_increasing_id()), "positions")
+    # The id holds the partition in its upper bits and the row within it in the lower 33.
+    local = (rows.withColumn("_part", F.shiftright("_row", 33))
+             .withColumn("_local", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))))
     sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -83,7 +85,7 @@ def with_position(df: DataFrame, order_cols: list, name: str = "position") -> Da
     # One row per partition of the range exchange, so the table is bounded by the partition count.
     positioned = local.join(F.broadcast(offsets), "_part")
     return (positioned.withColumn(name, F.col("_offset") + F.col("_local") + 1)
-            .drop("_part", "_local", "_offset"))
+            .drop("_part", "_row", "_local", "_offset"))
 
 
 def every_nth(df: DataFrame, n: int, order_cols: list, name: str = "position") -> DataFrame:

@@ -1,21 +1,14 @@
-"""Where jobs write, and session settings that suit the library's workloads."""
+"""Where jobs write."""
 
 from __future__ import annotations
 
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.shoplytics.outputDir"
 
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
@@ -40,17 +33,16 @@ def output_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job`; runs never overwrite each other."""
-    stamp = time.strftime("%Y%m%d-%H%M%S")
+    stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make `DataFrame.checkpoint()` usable; the session's own setting always wins."""
-    cp = spark.sparkContext.getCheckpointDir()
-    if cp:
-        return cp
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written to a fresh folder and read back.
+
+    What follows no longer depends on how `df` was computed: its rows are fixed even where the
+    plan samples or numbers them, and a lost executor costs no recomputation.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoplytics.operators.interactions import interaction_map
-from shoplytics.operators.sampling import every_nth, hash_sample, hash_split, with_occurrence
+from shoplytics.operators.sampling import (every_nth, hash_sample, hash_split, with_occurrence,
+                                           with_position)
 from shoplytics.plans.features import holdout_split
 from shoplytics.plans.labelling import negative_sample, unconverted_views
 
@@ -22,6 +23,19 @@ def test_every_nth_on_any_partitioning(spark):
         assert sorted(tuple(r) for r in got.collect()) == [(59, 59), (118, 118), (177, 177)]
 
 
+def test_positions_cover_every_row_once_with_payload_columns(spark):
+    n = 400_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.uuid().alias("payload"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_position(df, [F.col("k")]).agg(
+            F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position"),
+            F.sum(F.abs(F.col("position") - F.col("k") - 1))).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (n, n, 1, n, 0)
+
+
 def test_with_occurrence_keeps_the_multiset(spark):
     # Made-up rows with repeats, including a group larger than one chunk.
     rows = [(1, "a")] * 25 + [(2, "b")] * 3 + [(3, None)]
