@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import mixing, packing, urls, warc
+from shoplytics.llm import mixing, packing, simhash, urls, warc
 from shoplytics.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -53,3 +53,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
     return mixing.with_copies(sized, plan).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints over three-word shingles differ in at most two bits."""
+    found = simhash.near_copies(read_table(spark, folder, "documents"), words=3, max_bits=2)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

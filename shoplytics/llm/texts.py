@@ -69,6 +69,6 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray,
         return np.empty(0, np.uint64), counts
     places = np.flatnonzero(inside)
     word = np.cumsum(opens[places]) - 1
-    codes = ((places - starts[word]).astype(np.uint64) << np.uint64(8)) | kept[places]
+    codes = ((places - starts[word]).astype(np.uint64) << np.uint64(9)) | kept[places]
     sums = np.add.reduceat(mix(codes + np.uint64(1)), np.searchsorted(places, starts))
     return mix(sums), counts
