@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     every node is linked to its component's least node and nothing changes. Rounds grow with the
     logarithm of the longest path; each is written before the next one reads it.
     """
-    clean = links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    clean = stored(links.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL"), "links")
     now = stored(clean.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a <> b").distinct(), "links")
     before = None

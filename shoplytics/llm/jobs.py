@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import mixing, packing, simhash, urls, warc
+from shoplytics.llm import mixing, packing, simhash, topk, urls, warc
 from shoplytics.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -59,3 +59,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose fingerprints over three-word shingles differ in at most two bits."""
     found = simhash.near_copies(read_table(spark, folder, "documents"), words=3, max_bits=2)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner products."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", topk.quantized("embedding").alias("vector"))
+    return topk.nearest(vectors, F.col("vec_id") % 100 == 0, k=10)
