@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import mixing, packing, simhash, topk, urls, warc
+from shoplytics.llm import mixing, packing, quality, simhash, topk, toxicity, urls, warc
+from shoplytics.llm.labelled import fold
 from shoplytics.sources.tables import read_table
 
 SOURCE_WEIGHTS = [3, 1, 2]
+#: Score from which a document counts as label 1.
+LIKELY = 0.3
 #: host, path and verdict of the URL rules.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -65,3 +68,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner products."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", topk.quantized("embedding").alias("vector"))
     return topk.nearest(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all documents; a fifth of the labels is held out for testing."""
+    docs, held_out = read_table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    found = quality.quality_scores(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _judged(found, held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all documents; a quarter of the labels is held out for testing."""
+    docs, held_out = read_table(spark, folder, "documents"), fold("doc_id", 4) == 2
+    found = toxicity.toxicity_scores(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _judged(found, held_out)
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= LIKELY).cast("int").alias("predicted"))
