@@ -33,7 +33,8 @@ def gather(docs: DataFrame, labels: DataFrame, label: str, codes_of: Callable[[n
     lot = F.pmod(F.xxhash64("of"), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("label") == 1, sampled / sizes.get(1, 1)).otherwise(sampled / sizes.get(0, 1))
     known = known.withColumn("chosen", lot < share)
-    texts = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("of"))
+    # Labels grow with the corpus, so they are never sent whole to every machine.
+    texts = docs.select("doc_id", "text").join(known.hint("merge"), F.col("doc_id") == F.col("of"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, n_codes), np.int64)
