@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import mixing, packing, quality, simhash, topk, toxicity, urls, warc
+from shoplytics.llm import mixing, packing, quality, repeats, simhash, topk, toxicity, urls, warc
 from shoplytics.llm.labelled import fold
 from shoplytics.sources.tables import read_table
 
@@ -87,3 +87,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= LIKELY).cast("int").alias("predicted"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 100 bytes that occurs earlier and checksum what is left."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
