@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shoplytics.llm.texts import text_slices, utf8
 from shoplytics.session import stored
@@ -93,14 +94,16 @@ def score(margins: np.ndarray, slope: float, offset: float) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, margins_of: Callable[[list[np.ndarray]], np.ndarray], slope: float,
-                offset: float) -> DataFrame:
-    """doc_id and score, how likely label 1 is, of every row of `docs`, from its text's bytes alone."""
+                offset: float, keep: list[str]) -> DataFrame:
+    """The columns `keep` of every row of `docs` and score, how likely label 1 is, from the text alone."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            data, bounds = utf8(batch.column("text"))
+        for batch in text_slices(batches, "_text"):
+            data, bounds = utf8(batch.column("_text"))
             found = margins_of([data[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score(found, slope, offset), pa.float64())], ["doc_id", "score"])
+                [*batch.columns[:-1], pa.array(score(found, slope, offset), pa.float64())], [*keep, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(judge, "doc_id long, score double")
+    keep = [c for c in keep if c != "score"]
+    rows = docs.select(*keep, F.col("text").alias("_text"))
+    return rows.mapInArrow(judge, StructType([*rows.schema.fields[:-1], StructField("score", DoubleType())]))

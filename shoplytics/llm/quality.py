@@ -7,6 +7,8 @@ hinge-loss model is then fitted to the scaled features by dual coordinate descen
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -73,8 +75,8 @@ def margins(rows: list[np.ndarray], weights: np.ndarray, scale: np.ndarray) -> n
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                   fitted_texts: int = FITTED_TEXTS) -> DataFrame:
-    """doc_id and score, how likely label 1 is, of every row of `docs` (doc_id, text).
+                   fitted_texts: int = FITTED_TEXTS, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` of every row of `docs` (doc_id, text) and score, how likely label 1 is.
 
     `labels` (doc_id and the column `label`, 0 or 1) holds the rows to learn from. Log-count ratios come
     from all of them; the linear model is fitted to about `fitted_texts`, half of each label, of which
@@ -98,4 +100,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality",
         offset = 6.0 if own[0] else -6.0
     # Two arrays of SLOTS numbers, whatever the corpus holds.
     sent = docs.sparkSession.sparkContext.broadcast((weights, scale))
-    return score_texts(docs, lambda texts: margins([present(t) for t in texts], *sent.value), slope, offset)
+    return score_texts(docs, lambda texts: margins([present(t) for t in texts], *sent.value), slope, offset, list(keep))

@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from shoplytics.llm.suffixes import repeated_earlier
 from shoplytics.llm.texts import mix, utf8
@@ -81,13 +82,17 @@ class Part:
         self.doc, self.start, self.count, self.least = runs(self.data, self.bounds, length)
 
 
+def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every distinct key with its places, in order."""
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.diff(keys[order])) + 1
+    for places in np.split(order, cuts) if len(order) else []:
+        yield int(keys[places[0]]), places
+
+
 def _by_bucket(least: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each bucket with the places of its hashes."""
-    own = (mix(least) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(own, kind="stable")
-    cuts = np.flatnonzero(np.diff(own[order])) + 1
-    for places in np.split(order, cuts) if len(order) else []:
-        yield int(own[places[0]]), places
+    return _grouped((mix(least) % np.uint64(buckets)).astype(np.int64))
 
 
 def _joined(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +168,14 @@ def sort_bucket(table: pa.Table, length: int) -> list[list]:
     low = np.concatenate([low, np.zeros(copied.sum(), np.int64)]) + column["starts"][place]
     high = np.concatenate([high, size[copied]]) + column["starts"][place]
     home = table.column("part").to_numpy()[row[place]]
-    out = []
-    for number in np.unique(home):
-        own = home == number
-        out.append([int(number), column["doc"][place[own]].astype("<i4").tobytes(),
-                    low[own].astype("<i8").tobytes(), high[own].astype("<i8").tobytes()])
-    return out
+    return [[number, column["doc"][place[own]].astype("<i4").tobytes(), low[own].astype("<i8").tobytes(),
+             high[own].astype("<i8").tobytes()] for number, own in _grouped(home)]
+
+
+@F.pandas_udf(StringType())
+def readable(kept: pd.Series) -> pd.Series:
+    """Remaining bytes as text; what is left of characters that were cut in two goes."""
+    return kept.map(lambda data: data.decode(errors="ignore"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -198,8 +205,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         hashes, row = _joined(table.column("hashes"), "<u8")
         _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
         shared = times[place] > 1
-        home = table.column("part").to_numpy()[row[shared]]
-        return _table([[int(n), hashes[shared][home == n].tobytes()] for n in np.unique(home)], SHARED)
+        found, home = hashes[shared], table.column("part").to_numpy()[row[shared]]
+        return _table([[number, found[own].tobytes()] for number, own in _grouped(home)], SHARED)
 
     def send(table: pa.Table, shared: pa.Table) -> pa.Table:
         if not table.num_rows:

@@ -8,7 +8,7 @@ its toxic log-likelihood less its ordinary one, per letter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +80,9 @@ class Model:
         return float(((logs[1] - logs[0]) * times).sum() / times.sum())
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """doc_id and score, how likely label 1 is, of every row of `docs` (doc_id, text).
+def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic",
+                    keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns `keep` of every row of `docs` (doc_id, text) and score, how likely label 1 is.
 
     `labels` (doc_id and the column `label`, 0 or 1) holds the rows to learn from; the models count all
     of their texts. Margins become probabilities by a curve fitted to about 2,000 texts of each label,
@@ -114,4 +115,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
         table = ratios.value
         return np.array([float(table[runs(t)].mean(dtype=np.float64)) if len(t) else 0.0 for t in texts])
 
-    return score_texts(docs, margins_of, slope, offset)
+    return score_texts(docs, margins_of, slope, offset, list(keep))
