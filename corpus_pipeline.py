@@ -29,7 +29,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, less every string of 100 bytes that occurs earlier; n_chars follows the text."""
-    left = repeats.remove_repeats(docs).withColumn("text", repeats.readable("kept"))
+    left = repeats.remove_repeats(docs, as_text=True).withColumn("text", F.col("kept"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

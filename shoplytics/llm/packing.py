@@ -25,7 +25,7 @@ from shoplytics.session import stored
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's white space. Pieces never cross from other characters into it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -49,23 +49,17 @@ class Encoder:
         import tiktoken
         from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
-        added = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        whole = Tokenizer.from_file(path)
+        added = {t.content: i for i, t in whole.get_added_tokens_decoder().items()}
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i
-                 for token, i in self.whole.get_vocab(with_added_tokens=False).items()
-                 if token not in added}
-        self.plain = tiktoken.Encoding("bpe", pat_str=PIECES, mergeable_ranks=ranks,
-                                       special_tokens={})
-        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+                 for token, i in whole.get_vocab(with_added_tokens=False).items() if token not in added}
+        self.encoding = tiktoken.Encoding("bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
         self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self.known: dict[str, bytes] = {}
 
     def _learn(self, part: str) -> bytes:
-        if self.added.search(part):
-            ids = self.whole.encode(part, add_special_tokens=False).ids
-        else:
-            ids = self.plain.encode_ordinary(part)
+        ids = self.encoding.encode(part, allowed_special="all")
         self.known[part] = packed = np.array(ids, "<u4").tobytes()
         return packed
 

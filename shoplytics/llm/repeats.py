@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,20 +171,15 @@ def sort_bucket(table: pa.Table, length: int) -> list[list]:
              high[own].astype("<i8").tobytes()] for number, own in _grouped(home)]
 
 
-@F.pandas_udf(StringType())
-def readable(kept: pd.Series) -> pd.Series:
-    """Remaining bytes as text; what is left of characters that were cut in two goes."""
-    return kept.map(lambda data: data.decode(errors="ignore"))
-
-
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """`docs` with n_bytes, n_removed, n_spans and kept, the bytes of text that remain.
 
     A byte goes if a string of `length` bytes covers it that also starts earlier: in a document with a
     smaller doc_id, or further up in the same one. Strings never cross documents and are judged on the
     texts as given. n_spans counts the longest removed stretches. Null texts are empty. Among rows with
     equal doc_id and other texts a fixed order decides; rows with equal text too count as one document
-    and fare alike. Null doc_ids come first. All rows and columns stay.
+    and fare alike. Null doc_ids come first. All rows and columns stay. With `as_text` kept is a string, less
+    what is left of characters that were cut in two.
     """
     if length < SEED + 17:
         raise ValueError(f"strings shorter than {SEED + 17} bytes are not supported")
@@ -240,7 +234,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     final = StructType([f for f in keyed.schema if f.name not in ("_id", "_tie", "_part")] + [
         StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
-        StructField("n_spans", LongType()), StructField("kept", BinaryType())])
+        StructField("n_spans", LongType()), StructField("kept", StringType() if as_text else BinaryType())])
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
         rows = table.drop_columns(["_id", "_tie", "_part"])
@@ -257,7 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for a, b in zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist()):
             lost = gone[a:b]
             spans = int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum())
-            found.append((b - a, int(lost.sum()), spans, part.data[a:b][~lost].tobytes()))
+            left = part.data[a:b][~lost].tobytes()
+            found.append((b - a, int(lost.sum()), spans, left.decode(errors="ignore") if as_text else left))
         number = np.empty(len(part.order), np.int64)
         number[part.order] = part.number
         results = list(zip(*[found[i] for i in number.tolist()]))
@@ -265,7 +260,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def added(rows: pa.Table, results: list) -> pa.Table:
         for name, values in zip(RESULTS, results):
-            rows = rows.append_column(name, pa.array(list(values), pa.binary() if name == "kept" else pa.int64()))
+            rows = rows.append_column(name, pa.array(list(values), pa.int64() if name != "kept" else pa.string() if as_text else pa.binary()))
         return rows
 
     offered = keyed.groupBy("_part").applyInArrow(offer, _schema(HASHES))
