@@ -12,7 +12,7 @@ def _col(c) -> Column:
 
 def strip_carriage_return(line) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def split_fields(line, sep: str = ",") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted layout of event-time text, once trimmed: yyyy-MM-dd HH:mm:ss.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Event months and the name each one plays: history feeds profiles, train fits, test scores.
 PERIOD_MONTHS = {"history": "2016-06", "train": "2016-07", "test": "2016-08"}
@@ -47,12 +47,6 @@ def noon_as_midnight(ts) -> Column:
     return F.when(F.hour(c) == 12, c - F.expr("INTERVAL 12 HOURS")).otherwise(c)
 
 
-def month_key(ts) -> Column:
-    """`yyyy-MM` of a timestamp_ntz, computed without any time zone."""
-    c = _col(ts)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
-
-
 def period_of(ts, periods: dict[str, str] | None = None, other: str | None = None) -> Column:
     """Name of the period whose month holds `ts`; `other` (default null) for any other month.
 
@@ -89,9 +83,3 @@ def seconds_since_epoch(ts) -> Column:
 def interval(span: timedelta) -> Column:
     """A day-time interval literal for `span` (whole seconds)."""
     return F.expr(f"INTERVAL {int(span.total_seconds())} SECONDS")
-
-
-def time_bounds(ts, span: timedelta = ONE_DAY) -> tuple[Column, Column]:
-    """The instants `span` before and after `ts`."""
-    c = _col(ts)
-    return c - interval(span), c + interval(span)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.times import ONE_DAY, interval, seconds_since_epoch
@@ -24,16 +24,6 @@ def _bucket(ts_col: str, span: timedelta):
     return F.floor(seconds_since_epoch(ts_col) / int(span.total_seconds()))
 
 
-def payment_times(pay: DataFrame) -> DataFrame:
-    """Distinct (period, user_id, shop_id, pay_time) from period-tagged valid payments."""
-    return pay.select(*KEYS, F.col("event_time").alias("pay_time")).dropDuplicates()
-
-
-def view_times(view: DataFrame) -> DataFrame:
-    """Distinct (period, user_id, shop_id, view_time) from period-tagged valid views."""
-    return view.select(*KEYS, F.col("event_time").alias("view_time")).dropDuplicates()
-
-
 def pair_events(pay: DataFrame, view: DataFrame) -> DataFrame:
     """Every view with each payment of its user, shop and period; unmatched views get a null pay_time.
 
@@ -44,9 +34,24 @@ def pair_events(pay: DataFrame, view: DataFrame) -> DataFrame:
     return v.join(p, KEYS, "left").select(*KEYS, "view_time", "pay_time")
 
 
-def split_matched(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(matched, unmatched) rows of `pair_events`, by whether the payment side is null."""
-    return pairs.where(F.col("pay_time").isNotNull()), pairs.where(F.col("pay_time").isNull())
+def view_outcomes(pay: DataFrame, view: DataFrame) -> DataFrame:
+    """Every view row with `matched`, whether its user paid at its shop in the period at all, and
+    `next_pay_time`, the first such payment in the same second or later.
+
+    Views and payments are read in one line from the latest to the earliest, so a pair with very many
+    of both costs no more than its rows.
+    """
+    pays = pay.select(*KEYS, "event_time").distinct().select(
+        *KEYS, "event_time", F.col("event_time").alias("pay_time"))
+    line = view.select(*KEYS, "event_time", F.lit(None).cast("timestamp_ntz").alias("pay_time")).unionByName(pays)
+    backwards = Window.partitionBy(*KEYS).orderBy(F.desc("event_time"), F.desc_nulls_last("pay_time"))
+    found = line.select(
+        *KEYS, "event_time", "pay_time",
+        F.count("pay_time").over(Window.partitionBy(*KEYS)).alias("_paid"),
+        F.last("pay_time", ignorenulls=True).over(
+            backwards.rowsBetween(Window.unboundedPreceding, 0)).alias("next_pay_time"))
+    return found.where(F.col("pay_time").isNull()).select(
+        *KEYS, F.col("event_time").alias("view_time"), (F.col("_paid") > 0).alias("matched"), "next_pay_time")
 
 
 def attribute_views(pay: DataFrame, view: DataFrame,

@@ -38,6 +38,5 @@ def top_pairs(pay: DataFrame, k: int = 100) -> DataFrame:
 
 
 def payments_of(pay: DataFrame, users: DataFrame) -> DataFrame:
-    """(user_id, shop_id) of every payment by the given users, repeats kept."""
-    return pay.join(users.select("user_id").distinct(), "user_id", "left_semi").select(
-        "user_id", "shop_id")
+    """Every payment row of the given users, repeats and all columns kept."""
+    return pay.join(users.select("user_id").distinct(), "user_id", "left_semi").select(*pay.columns)

@@ -65,4 +65,4 @@ def written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).schema(df.schema).load(path)

@@ -11,9 +11,6 @@ from shoplytics.operators.shops import vocabulary
 from shoplytics.plans.common import Inputs, run_dir
 from shoplytics.sources.textio import write_lines
 
-# The largest shop list whose ids are gathered on the driver for a zero-filled export.
-MAX_VOCABULARY = 1_000_000
-
 
 def user_shop_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Payment rows per user and shop, whatever their time."""
@@ -82,12 +79,10 @@ def wide_user_export(spark: SparkSession, tables: str, out: str | None = None) -
     """One JSON document per paying user with a count for every known shop, zeros included."""
     inp = Inputs(spark, tables)
     vocab = vocabulary(inp.shops)
-    ids = [r["shop_id"] for r in vocab.orderBy("slot").limit(MAX_VOCABULARY + 1).collect()]
-    if len(ids) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} shops; export a long table instead")
     vectors = vec.user_vectors(inp.pay, vocab)
     dense = vec.dense_values(F.col("size"), F.col("indices"), F.col("values"))
-    keys = F.array(*[F.lit(i).cast("long") for i in ids]) if ids else F.array().cast("array<bigint>")
+    # One array as long as the shop list, which every exported document is too.
+    keys = vocab.select(F.sort_array(F.collect_list(F.struct("slot", "shop_id")))["shop_id"]).scalar()
     docs = vectors.select("user_id", F.map_from_arrays(
         keys, F.transform(dense, lambda x: x.cast("long"))).alias("counts"))
     path = run_dir(spark, "wide_user_export", out)

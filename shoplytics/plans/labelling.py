@@ -50,6 +50,14 @@ def unconverted_views(spark: SparkSession, tables: str) -> DataFrame:
     return attr.unconverted_views(inp.periodic("user_pay"), inp.periodic("user_view"))
 
 
+def view_outcomes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """What became of every view; matched and unmatched views are written to folders of their own."""
+    inp = Inputs(spark, tables)
+    outcomes = attr.view_outcomes(inp.periodic("user_pay"), inp.periodic("user_view"))
+    columns = ["period", "user_id", "shop_id", "view_time", "matched", "next_pay_time"]
+    return written(spark, outcomes, run_dir(spark, "view_outcomes", out), ["matched"]).select(*columns)
+
+
 def sample_negatives(candidates: DataFrame, fraction: float = NEGATIVE_FRACTION,
                      seed: int = NEGATIVE_SEED) -> DataFrame:
     """Each unconverted view row kept with probability `fraction`, repeatably."""
@@ -112,7 +120,10 @@ def examples_text_export(spark: SparkSession, tables: str, out: str | None = Non
     lines = ex.select("period", joined_line(["label", "user_id", "shop_id", "view_times"])
                       .alias("line"))
     path = write_lines(lines, run_dir(spark, "examples_text_export", out), "line", ["period"])
-    return spark.read.text(path).select("period", F.col("value").alias("line"))
+    # Without any example there is no period folder to read the column from.
+    found = spark.read.text(path)
+    period = F.col("period") if "period" in found.columns else F.lit(None).cast("string")
+    return found.select(period.alias("period"), F.col("value").alias("line"))
 
 
 def shop_conversion(spark: SparkSession, tables: str, lookback: timedelta = ONE_DAY) -> DataFrame:

@@ -9,7 +9,7 @@ from shoplytics.functions.times import PERIOD_MONTHS
 from shoplytics.operators import events, sampling, shops
 from shoplytics.operators.attribution import event_time_bounds as bounds
 from shoplytics.plans.common import Inputs, run_dir, written
-from shoplytics.plans.snapshots import latest_snapshot, read_month, write_month, write_snapshot
+from shoplytics.plans.snapshots import latest_snapshot, read_months, write_months, write_snapshot
 
 
 def conform_events(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -33,15 +33,14 @@ def conform_events(spark: SparkSession, tables: str, out: str | None = None) ->
 def monthly_payments(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Valid payments of the three event months as a table partitioned by period.
 
-    Every load of a month is a new load of that month; readers see only the latest, so reloading
-    a month replaces only that month and running the job twice gives the same table.
+    All months are written in one pass. Readers see only the latest load of each, so reloading a
+    month replaces only that month and running the job twice gives the same table.
     """
     inp = Inputs(spark, tables)
     table = run_dir(spark, "monthly_payments", out)
     rows = inp.periodic("user_pay").select("period", "user_id", "shop_id", "event_time")
-    for period in PERIOD_MONTHS:
-        write_month(rows.where(F.col("period") == period), table, period)
-    return read_month(spark, table, list(PERIOD_MONTHS)).select(
+    write_months(rows, table, list(PERIOD_MONTHS))
+    return read_months(spark, table, list(PERIOD_MONTHS)).select(
         "period", "user_id", "shop_id", "event_time")
 
 

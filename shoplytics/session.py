@@ -6,6 +6,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_DIR_CONF = "spark.shoplytics.outputDir"
 
@@ -37,12 +38,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, schema: StructType | None = None) -> DataFrame:
     """`df` written to a fresh folder and read back.
 
     What follows no longer depends on how `df` was computed: its rows are fixed even where the
-    plan samples or numbers them, and a lost executor costs no recomputation.
+    plan samples or numbers them, and a lost executor costs no recomputation. `schema` reads columns
+    as another type with the same stored layout.
     """
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)

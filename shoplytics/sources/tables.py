@@ -22,10 +22,3 @@ def read_events(spark: SparkSession, base: str, name: str) -> DataFrame:
     """`user_pay` or `user_view` with the parsed `event_time` beside the raw columns."""
     df = read_table(spark, base, name)
     return df.withColumn("event_time", parse_event_time("time_stamp"))
-
-
-def valid_events(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Event rows with a valid time: user_id, shop_id, event_time, landed_at (repeats kept)."""
-    return (read_events(spark, base, name)
-            .where("event_time IS NOT NULL")
-            .select("user_id", "shop_id", "event_time", "landed_at"))

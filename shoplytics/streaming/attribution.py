@@ -1,7 +1,7 @@
 """Positive examples found as views and payments stream in.
 
 Rows landing more than 48 hours after their event are ignored. A payment time's count is final
-once the latest arrival seen is more than 48 hours past it: every view that can still count
+once views and payments have both arrived from more than 48 hours past it: every view that counts
 (at or before the payment) has landed by then. Each positive is then emitted once, never revised.
 """
 
@@ -23,19 +23,17 @@ KEYS = ["period", "user_id", "shop_id", "event_time"]
 POSITIVE_KEYS = ["period", "user_id", "shop_id", "pay_time"]
 
 
-def _emit_closed(spark: SparkSession, out: str, watermark, lateness: timedelta,
-                 lookback: timedelta) -> None:
-    pay = read_table(spark, f"{out}/pay")
-    view = read_table(spark, f"{out}/view")
-    if pay is None or view is None:
-        return
+def _new_positives(spark: SparkSession, out: str, watermark, lateness: timedelta,
+                   lookback: timedelta) -> DataFrame:
+    """Positives not yet emitted, of payments closed by `watermark` or of all without one."""
+    pay = spark.read.parquet(f"{out}/pay")
     if watermark is not None:
         pay = pay.where(F.col("event_time") + interval(lateness) < F.lit(watermark))
     emitted = read_table(spark, f"{out}/positives")
     if emitted is not None:
         pay = pay.join(emitted.select(*POSITIVE_KEYS).withColumnRenamed("pay_time", "event_time"),
                        KEYS, "left_anti")
-    append_new(views_before_payment(pay, view, lookback), f"{out}/positives", POSITIVE_KEYS)
+    return views_before_payment(pay, spark.read.parquet(f"{out}/view"), lookback)
 
 
 def positive_batches(events: DataFrame, out: str, checkpoint: str,
@@ -51,25 +49,25 @@ def positive_batches(events: DataFrame, out: str, checkpoint: str,
         for source in ("pay", "view"):
             rows = tagged.where(F.col("source") == source).select(*KEYS).distinct()
             append_new(rows, f"{out}/{source}", KEYS)
-        progress = df.agg(F.max("landed_at").alias("landed_at")).withColumn(
+        progress = df.groupBy("source").agg(F.max("landed_at").alias("landed_at")).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
-        append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["batch_id"])
-        watermark = read_table(spark, f"{out}/progress").select(F.max("landed_at")).first()[0]
-        if watermark is not None:
-            _emit_closed(spark, out, watermark, lateness, lookback)
+        append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["batch_id", "source"])
+        # Views and payments land at their own pace: the one further behind decides what is closed.
+        seen = read_table(spark, f"{out}/progress").groupBy("source").agg(F.max("landed_at").alias("landed_at"))
+        sources, watermark = seen.agg(F.count("*"), F.min("landed_at")).first()
+        if sources == 2:
+            append_new(_new_positives(spark, out, watermark, lateness, lookback), f"{out}/positives", POSITIVE_KEYS)
 
     run_until_caught_up(events, batch, checkpoint)
 
 
 def stream_views_before_payment(spark: SparkSession, tables: str, out: str | None = None,
-        checkpoint: str | None = None,
-                                final: bool = True) -> DataFrame:
-    """Positives after every landed view and payment has arrived."""
+                                checkpoint: str | None = None) -> DataFrame:
+    """Positives of everything landed so far; only those of closed payments are final and kept."""
     out = out or new_run_dir(spark, "stream_views_before_payment")
     checkpoint = checkpoint or f"{out}/_checkpoint"
     pay = read_stream(spark, tables, "user_pay").withColumn("source", F.lit("pay"))
     view = read_stream(spark, tables, "user_view").withColumn("source", F.lit("view"))
     positive_batches(pay.unionByName(view), out, checkpoint)
-    if final:
-        _emit_closed(spark, out, None, LATENESS, ONE_DAY)
-    return spark.read.parquet(f"{out}/positives")
+    so_far, kept = _new_positives(spark, out, None, LATENESS, ONE_DAY), read_table(spark, f"{out}/positives")
+    return so_far if kept is None else kept.unionByName(so_far)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_glob(base: str, name: str) -> str:
@@ -47,8 +46,3 @@ def run_until_caught_up(stream: DataFrame, batch: Callable[[DataFrame, int], Non
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def max_landed(path: str, spark: SparkSession):
-    t = read_table(spark, path)
-    return None if t is None else t.select(F.max("landed_at")).first()[0]

@@ -26,16 +26,13 @@ def _day_close(date_col, allowance: timedelta):
     return end + F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS")
 
 
-def _emit_closed(spark: SparkSession, out: str, watermark, allowance: timedelta) -> None:
-    rows = read_table(spark, f"{out}/rows")
-    if rows is None:
-        return
+def _counted(rows: DataFrame, watermark, allowance: timedelta) -> DataFrame:
+    """Counts of the days closed by `watermark`, or of all days without one."""
     closed = rows if watermark is None else rows.where(
         _day_close(F.col("event_date"), allowance) < F.lit(watermark))
-    daily = closed.groupBy(*DAY_KEYS).agg(
+    return closed.groupBy(*DAY_KEYS).agg(
         F.count_distinct("user_id", "event_time").alias("payments"),
         F.count_distinct("user_id").alias("buyers"))
-    append_new(daily, f"{out}/daily", DAY_KEYS)
 
 
 def daily_payment_batches(pay: DataFrame, out: str, checkpoint: str,
@@ -52,17 +49,18 @@ def daily_payment_batches(pay: DataFrame, out: str, checkpoint: str,
         append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["batch_id"])
         watermark = read_table(spark, f"{out}/progress").select(F.max("landed_at")).first()[0]
         if watermark is not None:
-            _emit_closed(spark, out, watermark, allowance)
+            rows = read_table(spark, f"{out}/rows")
+            append_new(_counted(rows, watermark, allowance), f"{out}/daily", DAY_KEYS)
 
     run_until_caught_up(pay, batch, checkpoint)
 
 
 def stream_shop_daily_payments(spark: SparkSession, tables: str, out: str | None = None,
-        checkpoint: str | None = None, final: bool = True) -> DataFrame:
-    """Daily counts after every landed payment has arrived; `final` closes the remaining days."""
+                               checkpoint: str | None = None) -> DataFrame:
+    """Daily counts of all payments landed so far; only closed days are final and kept in the table."""
     out = out or new_run_dir(spark, "stream_shop_daily_payments")
     checkpoint = checkpoint or f"{out}/_checkpoint"
     daily_payment_batches(read_stream(spark, tables, "user_pay"), out, checkpoint)
-    if final:
-        _emit_closed(spark, out, None, ALLOWANCE)
-    return spark.read.parquet(f"{out}/daily")
+    closed = spark.read.parquet(f"{out}/daily")
+    so_far = _counted(spark.read.parquet(f"{out}/rows"), None, ALLOWANCE)
+    return closed.unionByName(so_far.join(closed.select(*DAY_KEYS), DAY_KEYS, "left_anti"))

@@ -60,8 +60,8 @@ def ingest_payment_batches(pay: DataFrame, out: str, checkpoint: str) -> None:
             append_new(firsts, f"{out}/payments", PAYMENT_KEYS)
             bad = typed.where(F.col("event_time").isNull()).select(
                 "user_id", "shop_id", "time_stamp", "landed_at",
-                F.lit(batch_id).cast("long").alias("batch_id"))
-            append_new(bad, f"{out}/rejects", ["batch_id"])
+                F.lit(checkpoint).alias("run"), F.lit(batch_id).cast("long").alias("batch_id"))
+            append_new(bad, f"{out}/rejects", ["run", "batch_id"])
         finally:
             typed.unpersist()
 
