@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from shoplytics.llm.texts import mix
+
 #: Any difference modulo PERIOD is one of two members of COVER.
 PERIOD = 16
 COVER = np.array([0, 1, 2, 5, 8])
@@ -30,16 +32,45 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _rank(key: np.ndarray) -> np.ndarray:
+    """The place of every value among the distinct ones; equal values share one."""
+    order = np.argsort(key)
+    moved = key[order]
+    out = np.empty(len(key), np.int64)
+    out[order] = np.cumsum(np.concatenate([[False], moved[1:] != moved[:-1]])[:len(key)])
+    return out
+
+
 def _ranks(*keys: np.ndarray) -> np.ndarray:
     """The place of every row in the order of the keys, the first key first; equal rows share one."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), bool)
-    for key in keys:
-        moved = key[order]
-        new[1:] |= moved[1:] != moved[:-1]
-    out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(new)
-    return out
+    rank = _rank(keys[0])
+    for key in keys[1:]:
+        rank = _rank(rank << 32 | _rank(key))
+    return rank
+
+
+def _in_order(group: np.ndarray) -> np.ndarray:
+    """The rows by group, those of one group as they were."""
+    return np.sort(group << 32 | np.arange(len(group))) & 0xFFFFFFFF
+
+
+def _alike(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """A number for every row, in the order of `first`; only rows equal in all keys share one.
+
+    Rows that tie in the first key are parted by a hash of the others, which is then checked.
+    """
+    rank, code = _rank(first), np.zeros(len(first), np.uint64)
+    for key in others:
+        code = mix(code + key)
+    bits = len(first).bit_length()
+    group = _rank(rank.astype(np.uint64) << np.uint64(64 - bits) | code >> np.uint64(bits))
+    # Any row of each group, to compare the others with.
+    chosen = np.empty(len(first), np.int64)
+    chosen[group] = np.arange(len(first))
+    same = chosen[group]
+    if all((key == key[same]).all() for key in others):
+        return group
+    return _ranks(first, *others)
 
 
 def cover_ranks(words: np.ndarray, length: int) -> np.ndarray:
@@ -56,7 +87,7 @@ def cover_ranks(words: np.ndarray, length: int) -> np.ndarray:
     while have < length:
         step = min(have, length - have)
         place[sampled] = rank
-        rank, have = _ranks(rank, place[sampled + step]), have + step
+        rank, have = _rank(rank << 32 | place[sampled + step] + 1), have + step
     place[sampled] = rank
     return place[:n]
 
@@ -74,8 +105,8 @@ def repeated_earlier(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     ranks = cover_ranks(words, middle)
     # The last bytes, which the ranks may not reach, then the first ones.
     tails = [words[starts + at] for at in range(length - WORD, middle - WORD, -WORD)]
-    group = _ranks(words[starts], words[starts + WORD], *tails)
-    by_group = np.argsort(group, kind="stable")
+    group = _alike(words[starts], words[starts + WORD], *tails)
+    by_group = _in_order(group)
     rows = by_group[_tied(group[by_group])]
     # Within a group of ties the first row is the pivot: rows that rank alike equal it, the others form
     # new groups below and above.
@@ -91,8 +122,8 @@ def repeated_earlier(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
         if not len(rest):
             break
         side = (mine > its)[mine != its]
-        # The sort is stable, so every new group stays in order.
-        split = np.lexsort((side, group[rest]))
+        # Every new group stays in order.
+        split = _in_order(group[rest] * 2 + side)
         rest, side = rest[split], side[split]
         old = group[rest]
         opens = np.concatenate([[True], (old[1:] != old[:-1]) | (side[1:] != side[:-1])])
