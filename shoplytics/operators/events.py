@@ -14,24 +14,20 @@ def tag_source(df: DataFrame, source: str) -> DataFrame:
     return df.select(F.lit(source).alias("source"), *EVENT_COLUMNS)
 
 
-def conform_events(pay: DataFrame, view: DataFrame,
-                   periods: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejects) of the payment and view rows.
+def conform_events(pay: DataFrame, view: DataFrame, periods: dict[str, str] | None = None) -> DataFrame:
+    """Every payment and view row, typed, with its `outcome`.
 
-    accepted: source, user_id, shop_id, event_time, period, landed_at -- one row per input row
-    with a valid time, repeats kept. rejects: source, the four raw columns and reason `null` or
-    `malformed`.
+    `accepted` rows have a valid time as event_time and the period of its month; repeats are kept.
+    `rejected` rows have the raw time_stamp and a reason, `null` or `malformed`.
     """
     raw = tag_source(pay, "pay").unionByName(tag_source(view, "view"))
     typed = raw.withColumn("event_time", parse_event_time("time_stamp"))
-    accepted = (typed.where(F.col("event_time").isNotNull())
-                .select("source", "user_id", "shop_id", "event_time",
-                        period_of("event_time", periods).alias("period"), "landed_at"))
-    rejects = (typed.where(F.col("event_time").isNull())
-               .select("source", *EVENT_COLUMNS,
-                       F.when(F.col("time_stamp").isNull(), "null").otherwise("malformed")
-                       .alias("reason")))
-    return accepted, rejects
+    bad = F.col("event_time").isNull()
+    return typed.select(
+        "source", "user_id", "shop_id", "event_time", period_of("event_time", periods).alias("period"),
+        "landed_at", F.when(bad, F.col("time_stamp")).alias("time_stamp"),
+        F.when(bad & F.col("time_stamp").isNull(), "null").when(bad, "malformed").alias("reason"),
+        F.when(bad, "rejected").otherwise("accepted").alias("outcome"))
 
 
 def valid(events: DataFrame) -> DataFrame:

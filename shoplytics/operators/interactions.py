@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.session import stored
+
 
 def interaction_counts(pay: DataFrame) -> DataFrame:
     """(user_id, shop_id, n): payment rows per user and shop, repeats counted."""
@@ -40,3 +42,38 @@ def top_pairs(pay: DataFrame, k: int = 100) -> DataFrame:
 def payments_of(pay: DataFrame, users: DataFrame) -> DataFrame:
     """Every payment row of the given users, repeats and all columns kept."""
     return pay.join(users.select("user_id").distinct(), "user_id", "left_semi").select(*pay.columns)
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """(shop_id, first_month, month, buyers): how many of a shop's new buyers of a month pay in each month.
+
+    `events` has user_id, shop_id and event_time. A user and shop hold one entry for each month at most.
+    """
+    month = F.trunc("event_time", "month").alias("month")
+    active = events.select("user_id", "shop_id", month).groupBy("user_id", "shop_id").agg(
+        F.collect_set("month").alias("months"))
+    return (active.select("shop_id", F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
+            .groupBy("shop_id", "first_month", "month").agg(F.count("*").alias("buyers")))
+
+
+def similar_shops(pay: DataFrame, k: int = 10) -> DataFrame:
+    """(shop_id, rank, similar_shop_id, common_buyers, similarity): each shop's k nearest by shared buyers.
+
+    Similarity is the shared buyers' part of all buyers of either shop; ties go to the lower shop. Pairs
+    arise only between the shops of one user, once each, and are summed before they are exchanged.
+    """
+    seen = stored(visited(pay), "visited-shops")
+    buyers = seen.groupBy("shop_id").agg(F.count("*").alias("buyers"))
+    shops = seen.groupBy("user_id").agg(F.sort_array(F.collect_list("shop_id")).alias("shops"))
+    each = shops.select("shops", F.posexplode("shops").alias("place", "a"))
+    later = F.slice("shops", F.col("place") + 2, F.size("shops"))
+    common = each.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count("*").alias("common_buyers"))
+    sized = (common.join(buyers.select(F.col("shop_id").alias("a"), F.col("buyers").alias("of_a")), "a")
+             .join(buyers.select(F.col("shop_id").alias("b"), F.col("buyers").alias("of_b")), "b"))
+    either = F.col("of_a") + F.col("of_b") - F.col("common_buyers")
+    sides = F.array(F.struct(F.col("a").alias("shop_id"), F.col("b").alias("similar_shop_id")),
+                    F.struct(F.col("b").alias("shop_id"), F.col("a").alias("similar_shop_id")))
+    both = sized.select(F.inline(sides), "common_buyers", (F.col("common_buyers") / either).alias("similarity"))
+    order = Window.partitionBy("shop_id").orderBy(F.col("similarity").desc(), "similar_shop_id")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "shop_id", "rank", "similar_shop_id", "common_buyers", "similarity")

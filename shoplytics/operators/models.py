@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -80,6 +81,21 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
                       p.alias("probability"))
 
 
+def measured(model: PipelineModel, features: DataFrame) -> tuple[int, int, float | None, float | None]:
+    """Rows, positives, mean log loss, and the chance that a random positive scores above a random negative.
+
+    Equal scores count half. The loss of no rows and the chance with one class only are None.
+    """
+    scored = model.transform(with_double_label(features)).select("label_d", "rawPrediction")
+    margin = vector_to_array("rawPrediction")[1] * F.when(F.col("label_d") > 0, 1.0).otherwise(-1.0)
+    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    rows, positives, mean = scored.agg(F.count("*"), F.count_if(F.col("label_d") > 0), F.avg(loss)).first()
+    if positives in (0, rows):
+        return rows, positives, mean, None
+    ranks = BinaryClassificationEvaluator(labelCol="label_d", metricName="areaUnderROC", numBins=0)
+    return rows, positives, mean, ranks.evaluate(scored)
+
+
 def fit_stage2_tree(rows: DataFrame, cols: list[str], max_depth: int = 3,
                     max_bins: int = 32) -> PipelineModel:
     """Gini decision tree on continuous features (e.g. first-stage prediction and city code)."""

@@ -45,6 +45,12 @@ def shop_attributes(encoded: DataFrame) -> DataFrame:
     return encoded.select(*ATTRIBUTE_COLUMNS)
 
 
+def located_attributes(shops: DataFrame) -> DataFrame:
+    """The shop key, its location_id as it is, and the other numeric attributes, gaps zero-filled."""
+    numeric = ["location_id", "per_pay", "score", "comment_cnt", "shop_level"]
+    return fill_missing(distinct_shops(shops).select("shop_id", *numeric), numeric)
+
+
 def vocabulary(shops: DataFrame) -> DataFrame:
     """(shop_id, slot): 0-based slot of each known shop in ascending shop_id order."""
     ids = shops.select("shop_id").where(F.col("shop_id").isNotNull()).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplytics.functions.times import LABEL_PERIODS, PERIOD_MONTHS
 from shoplytics.operators.events import in_periods, valid
@@ -19,6 +20,18 @@ class Inputs:
         self.spark = spark
         self.base = base
         self.periods = periods or PERIOD_MONTHS
+        self.events: DataFrame | None = None
+
+    def with_typed_events(self, path: str | None = None) -> Inputs:
+        """The same inputs with the periods' valid events written once, by table and month.
+
+        Jobs that use events several times then parse no text again and read only the months they need.
+        """
+        typed = Inputs(self.spark, self.base, self.periods)
+        pay, view = (self.periodic(name).withColumn("source", F.lit(name)) for name in ("user_pay", "user_view"))
+        typed.events = written(self.spark, pay.unionByName(view), path or new_run_dir(self.spark, "typed_events"),
+                               partition_by=["source", "period"])
+        return typed
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -45,7 +58,10 @@ class Inputs:
 
     def periodic(self, name: str, names: tuple[str, ...] | None = None) -> DataFrame:
         """Valid rows of user_pay or user_view tagged with their period, other months left out."""
-        return in_periods(self.valid(name), periods=self.periods, names=names)
+        if self.events is None:
+            return in_periods(self.valid(name), periods=self.periods, names=names)
+        chosen = (F.col("source") == name) & F.col("period").isin(*(names or self.periods))
+        return self.events.where(chosen).drop("source")
 
     def label_pay(self) -> DataFrame:
         return self.periodic("user_pay", LABEL_PERIODS)

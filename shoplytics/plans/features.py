@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators.models import MODEL_FEATURES
 from shoplytics.operators.sampling import hash_split
-from shoplytics.operators.shops import distinct_shops, encode_shops, shop_attributes
+from shoplytics.operators.shops import distinct_shops, encode_shops, located_attributes, shop_attributes
 from shoplytics.plans.common import Inputs, run_dir, written
 from shoplytics.plans.labelling import all_examples
 from shoplytics.sources.textio import read_labeled, write_csv
@@ -36,25 +36,28 @@ def user_profile(spark: SparkSession, tables: str, out: str | None = None) -> Da
     return written(spark, history_profiles(Inputs(spark, tables)), run_dir(spark, "user_profile", out))
 
 
-def feature_rows(examples: DataFrame, shops: DataFrame, user_profiles: DataFrame) -> DataFrame:
-    """Examples at known shops with shop attributes and the user's profile, zero-filled."""
-    attrs = shop_attributes(encode_shops(shops))
-    joined = (examples.join(attrs, "shop_id")
+def feature_rows(examples: DataFrame, attributes: DataFrame, user_profiles: DataFrame) -> DataFrame:
+    """Examples at known shops with the shop's attributes and the user's profile, zero-filled."""
+    joined = (examples.join(attributes, "shop_id")
               .join(user_profiles, "user_id", "left"))
     return joined.select(
-        "period", "label", "view_times", "city_number", "location_number", "per_pay", "score",
-        "comment_cnt", "shop_level",
+        "period", "label", "view_times", *[c for c in attributes.columns if c != "shop_id"],
         F.coalesce("pay_times", F.lit(0)).cast("long").alias("pay_times"),
         F.coalesce("avg_per_pay", F.lit(0.0)).alias("avg_per_pay"))
 
 
 def all_feature_rows(inp: Inputs) -> DataFrame:
-    return feature_rows(all_examples(inp), inp.shops, history_profiles(inp))
+    return feature_rows(all_examples(inp), shop_attributes(encode_shops(inp.shops)), history_profiles(inp))
+
+
+def location_feature_rows(inp: Inputs) -> DataFrame:
+    """The feature rows with the shop's plain location_id in place of the city and location codes."""
+    return feature_rows(all_examples(inp), located_attributes(inp.shops), history_profiles(inp))
 
 
 def feature_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Feature rows of every example of the train and test months, written per period."""
-    rows = all_feature_rows(Inputs(spark, tables))
+    rows = all_feature_rows(Inputs(spark, tables).with_typed_events())
     return written(spark, rows, run_dir(spark, "feature_table", out),
                    partition_by=["period"]).select(*FEATURE_COLUMNS)
 

@@ -89,3 +89,8 @@ def wide_user_export(spark: SparkSession, tables: str, out: str | None = None) -
     docs.write.mode("error").json(path)
     back = spark.read.schema("user_id bigint, counts map<string,bigint>").json(path)
     return back.select("user_id", F.transform_keys("counts", lambda k, v: k.cast("long")).alias("counts"))
+
+
+def similar_shops(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """For each known shop, the k others that share most of its buyers."""
+    return ix.similar_shops(Inputs(spark, tables).known_pay, k)

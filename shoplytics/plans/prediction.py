@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.functions.times import LABEL_PERIODS
 from shoplytics.operators import models
+from shoplytics.operators.shops import encode_shops, shop_attributes
 from shoplytics.plans.common import Inputs, run_dir, written
-from shoplytics.plans.features import FEATURE_COLUMNS, all_feature_rows, feature_rows, holdout, \
-    history_profiles
+from shoplytics.plans.features import (FEATURE_COLUMNS, all_feature_rows, feature_rows, history_profiles,
+                                       holdout, location_feature_rows)
 from shoplytics.plans.labelling import sampled_examples
 
 STAGE2_SEED = 20160802
@@ -20,14 +22,14 @@ STAGE2_SEED = 20160802
 
 def sampled_feature_rows(inp: Inputs) -> DataFrame:
     """Feature rows of every positive and the sampled negatives, train and test months."""
-    return feature_rows(sampled_examples(inp), inp.shops, history_profiles(inp))
+    return feature_rows(sampled_examples(inp), shop_attributes(encode_shops(inp.shops)), history_profiles(inp))
 
 
 def train(spark: SparkSession, tables: str, out: str | None = None,
           cols: list[str] = models.MODEL_FEATURES, scale: bool = True) -> tuple[str, DataFrame]:
     """Writes the sampled training rows, fits and saves the model; returns (model path, summary)."""
     path = run_dir(spark, "purchase_model" if scale else "purchase_model_unscaled", out)
-    rows = sampled_feature_rows(Inputs(spark, tables)).where(F.col("period") == "train")
+    rows = sampled_feature_rows(Inputs(spark, tables).with_typed_events()).where(F.col("period") == "train")
     train_rows = written(spark, rows.select(*FEATURE_COLUMNS), f"{path}/training_rows")
     model = models.fit_purchase_model(train_rows, cols, scale)
     models.save_model(model, f"{path}/model")
@@ -55,7 +57,7 @@ def purchase_model_score(spark: SparkSession, tables: str, model_path: str | Non
 def purchase_prediction(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """End to end: June profiles, sampled July and August features, train July, score August."""
     path = run_dir(spark, "purchase_prediction", out)
-    inp = Inputs(spark, tables)
+    inp = Inputs(spark, tables).with_typed_events()
     rows = written(spark, sampled_feature_rows(inp), f"{path}/features", partition_by=["period"])
     model = models.fit_purchase_model(rows.where(F.col("period") == "train"))
     models.save_model(model, f"{path}/model")
@@ -90,3 +92,20 @@ def tree_regression(spark: SparkSession, tables: str) -> DataFrame:
     model = models.fit_tree_regressor(fit_part, models.MODEL_FEATURES)
     return model.transform(models.with_double_label(score_part)).select(
         F.col("label_d").alias("label"), "prediction")
+
+
+def purchase_model_comparison(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The classifier without and with the shop's location_id, both measured on the train and test months."""
+    path = run_dir(spark, "purchase_model_comparison", out)
+    rows = written(spark, location_feature_rows(Inputs(spark, tables).with_typed_events()),
+                   f"{path}/features", partition_by=["period"])
+    fitted, unseen = (rows.where(F.col("period") == name) for name in LABEL_PERIODS)
+    found = []
+    for name, extra in (("base", []), ("location", ["location_id"])):
+        model = models.fit_purchase_model(fitted, models.MODEL_FEATURES + extra)
+        models.save_model(model, f"{path}/{name}")
+        train_rows, _, train_loss, _ = models.measured(model, fitted)
+        test_rows, positives, test_loss, auc = models.measured(model, unseen)
+        found.append((name, train_rows, test_rows, positives, train_loss, test_loss, auc))
+    return spark.createDataFrame(found, "model string, train_rows long, test_rows long, test_positives long, "
+                                        "train_loss double, test_loss double, auc double")

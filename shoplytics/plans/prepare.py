@@ -19,13 +19,8 @@ def conform_events(spark: SparkSession, tables: str, out: str | None = None) ->
     `outcome`, and the accepted partition is returned.
     """
     inp = Inputs(spark, tables)
-    accepted, rejects = events.conform_events(inp.pay, inp.view, inp.periods)
-    both = (accepted.withColumn("time_stamp", F.lit(None).cast("string"))
-            .withColumn("reason", F.lit(None).cast("string"))
-            .withColumn("outcome", F.lit("accepted"))
-            .unionByName(rejects.withColumn("outcome", F.lit("rejected")),
-                         allowMissingColumns=True))
-    table = written(spark, both, run_dir(spark, "conform_events", out), partition_by=["outcome"])
+    rows = events.conform_events(inp.pay, inp.view, inp.periods)
+    table = written(spark, rows, run_dir(spark, "conform_events", out), partition_by=["outcome"])
     return table.where(F.col("outcome") == "accepted").select(
         "source", "user_id", "shop_id", "event_time", "period", "landed_at")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.hashing import java_string_hash
 from shoplytics.operators import approx, quality
+from shoplytics.operators.interactions import retention
 from shoplytics.plans.common import Inputs
 
 
@@ -61,3 +62,8 @@ def approx_distinct_users_per_period(spark: SparkSession, tables: str) -> DataFr
     """Estimated distinct payers and viewers per month."""
     inp = Inputs(spark, tables)
     return approx.distinct_users_per_period(inp.periodic("user_pay"), inp.periodic("user_view"))
+
+
+def shop_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each shop's new buyers of a month pay there in that month and in later ones."""
+    return retention(Inputs(spark, tables).valid("user_pay"))
