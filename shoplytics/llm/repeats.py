@@ -6,9 +6,9 @@ a bucket, and neighbours mostly do too and travel as one run of text. Each bucke
 (see `suffixes`) and reports which strings repeat an earlier one.
 
 Most text never repeats and is not sent anywhere: a first pass exchanges only the least hashes, and
-runs are sent only if their hash occurs elsewhere too. Runs that are copies within a part of the
-documents are settled there, so a passage that very many documents share reaches its bucket once from
-each part.
+runs are sent only if their hash occurs elsewhere too, or at several positions of the run itself. Runs
+that are copies within a part of the documents are settled there, so a passage that very many documents
+share reaches its bucket once from each part.
 """
 
 from __future__ import annotations
@@ -34,34 +34,57 @@ NO_ID = -(1 << 63)
 RESULTS = ("n_bytes", "n_removed", "n_spans", "kept")
 
 
-def least_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """For every position the least hash of the SEED-byte strings within the next `length` bytes."""
+def _windows(values: np.ndarray, window: int, pick: np.ufunc) -> np.ndarray:
+    """What `pick`, minimum or maximum, takes from every `window` neighbouring values."""
+    size = 1
+    while size < window:
+        step = min(size, window - size)
+        values, size = pick(values[:-step], values[step:]), size + step
+    return values
+
+
+def seed_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the SEED-byte string at every position."""
     hashes, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < SEED:
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:]
         hashes ^= hashes >> np.uint64(31)
         size *= 2
-    least, size, window = mix(hashes), 1, length - SEED + 1
-    while size < window:
-        step = min(size, window - size)
-        least, size = np.minimum(least[:-step], least[step:]), size + step
-    return least
+    return mix(hashes)
 
 
 def runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Document, start, number of strings and least hash of every run of strings with one least hash."""
+    """Every run of strings with one least hash of the SEED-byte strings in them.
+
+    Given are its document, start, number of strings, least hash and whether it may repeat a string itself.
+    """
+    none = tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, bool))
     if len(data) < length:
-        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64))
-    least = least_hashes(data, length)
+        return none
+    hashes, window = seed_hashes(data), length - SEED + 1
+    least = _windows(hashes, window, np.minimum)
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     places = np.flatnonzero(doc[:len(least)] == doc[length - 1:])
     if not len(places):
-        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64))
+        return none
     opens = np.ones(len(places), bool)
     opens[1:] = (np.diff(places) > 1) | (least[places[1:]] != least[places[:-1]]) | (doc[places[1:]] != doc[places[:-1]])
     first = np.flatnonzero(opens)
-    start = places[first]
-    return doc[start], start, np.diff(np.append(first, len(places))), least[start]
+    start, count = places[first], np.diff(np.append(first, len(places)))
+    return doc[start], start, count, least[start], _recurs(hashes, least, start, start + count + window - 1)
+
+
+def _recurs(hashes: np.ndarray, least: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which runs, with their hashes from `start` to `end`, have their least hash at several positions.
+
+    Only these can hold a string twice. The positions are at most a window apart, so no other position
+    that is the least of some window lies between two of them.
+    """
+    window = len(hashes) - len(least) + 1
+    edge = np.zeros(window - 1, np.uint64)
+    chosen = np.flatnonzero(hashes == _windows(np.concatenate([edge, least, edge]), window, np.maximum))
+    twins = np.concatenate([[0], np.cumsum(hashes[chosen[1:]] == hashes[chosen[:-1]])])
+    return twins[np.searchsorted(chosen, end) - 1] > twins[np.searchsorted(chosen, start)]
 
 
 class Part:
@@ -78,7 +101,7 @@ class Part:
         self.ids, self.ties = ids[chosen], ties[chosen]
         texts = table.column("text").take(pa.array(chosen)).combine_chunks()
         self.data, self.bounds = utf8(texts)
-        self.doc, self.start, self.count, self.least = runs(self.data, self.bounds, length)
+        self.doc, self.start, self.count, self.least, self.recurs = runs(self.data, self.bounds, length)
 
 
 def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -208,7 +231,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
         part, number = Part(table, length), table.column("_part")[0].as_py()
         known = _joined(shared.column("hashes"), "<u8")[0]
         values, place, times = np.unique(part.least, return_inverse=True, return_counts=True)
-        alive = np.flatnonzero((np.isin(values, known) | (times > 1))[place])
+        alive = np.flatnonzero((np.isin(values, known) | (times > 1))[place] | part.recurs)
         blob, size = part.data.tobytes(), part.count + length - 1
         copied = _copies([blob[a:a + n] for a, n in zip(part.start[alive].tolist(), size[alive].tolist())])
         inside = part.start - part.bounds[part.doc]

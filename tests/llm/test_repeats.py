@@ -72,3 +72,12 @@ def test_odd_rows(spark):
     n = len(text)
     assert got == [(0, 5, 0, 0), (1, 0, 0, 0), (2, n, 0, 0), (2, n, 0, 0), (3, 0, 0, 0), (4, 5, 0, 0), (5, n + 1, n, 1)]
     assert repeats.remove_repeats(df.limit(0)).count() == 0
+
+
+def test_periodic_stretches_of_one_document(spark):
+    # Made-up texts: each stretch occurs in one document only.
+    stretches = ["der " * 60, "-" * 150, "x" * 101, "".join(map(chr, range(40, 109))) * 3, "no repeat at all " * 6]
+    docs = [(i, f"{i} begins " + s + f" and ends {i}") for i, s in enumerate(stretches)]
+    got = repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == brute(docs, 100)
+    assert sum(r.n_removed > 0 for r in got) == 4
