@@ -21,10 +21,18 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least doc_id of every group of near copies."""
-    groups = simhash.near_copies(docs, words=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first.hint("merge"), docs["doc_id"].eqNullSafe(F.col("first")), "left_semi")
+    """One row of every group of near copies: that with the least doc_id, or any such row if several have it.
+
+    A row without doc_id stays only if its whole group has none.
+    """
+    # Written first, so that a row keeps its number wherever it is read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, max_bits=2)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = rows.select("doc_id", "_row").join(groups.hint("merge"), "_row").groupBy("component_id").agg(
+        F.min(order).alias("first")).select("first._row")
+    return rows.join(first.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
