@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import mixing, packing, quality, repeats, simhash, topk, toxicity, urls, warc
+from shoplytics.llm import mixing, packing, quality, repeats, simhash, tokencounts, topk, toxicity, urls, warc
 from shoplytics.llm.labelled import fold
 from shoplytics.sources.tables import read_table
 
@@ -24,8 +24,12 @@ URL_RULES = [
 ]
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+#: Tokens that a training sequence holds at most.
+SEQUENCE_TOKENS = 2048
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +97,10 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every string of 100 bytes that occurs earlier and checksum what is left."""
     found = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in bytes and tokens, and whether it exceeds a training sequence."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return tokencounts.count_tokens(docs, tokenizer_path("word_bpe_49k.json")).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
