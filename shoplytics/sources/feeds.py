@@ -19,8 +19,8 @@ EVENT_FEEDS = ("pay", "view")
 SHOP_FEED = "shop"
 
 # Text layouts accepted in shop lines: plain decimal integers, and decimal or scientific numbers.
-DECIMAL_INTEGER = r"^[+-]?\d+$"
-NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_INTEGER = r"^[+-]?\d+\z"
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 SHOP_COLUMNS = (
     ("shop_id", "long"), ("city_name", "string"), ("location_id", "int"), ("per_pay", "double"),
@@ -41,7 +41,7 @@ def glob_to_regex(pattern: str) -> str:
             out.append(ch)
         else:
             out.append("\\" + ch)
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def _event_status(line: Column, fields: Column) -> Column:

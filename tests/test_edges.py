@@ -12,6 +12,7 @@ from shoplytics.functions.times import parse_event_time
 from shoplytics.operators.attribution import view_outcomes
 from shoplytics.operators.recommend import recommend
 from shoplytics.plans import features, ingest, labelling, prediction, segmentation
+from shoplytics.sources.feeds import feed_files, line_status, parse_shop_lines
 from shoplytics.sources.textio import read_csv, read_labeled, write_csv
 
 
@@ -46,9 +47,23 @@ def test_labelled_lines_keep_every_feature(spark, tmp_path):
 
 
 def test_csv_returns_text_exactly(spark, tmp_path):
-    rows = [(1, ' a, "b"\\ ', ""), (2, "line\nend", None), (3, None, "é"), (4, "", '"'), (5, "\\", "\\\"")]
+    rows = [(1, ' a, "b"\\ ', ""), (2, "line\nend", None), (3, None, "é"), (4, "", '"'), (5, "\\", "\\\""),
+            (6, "a\rb", "\r\n"), (7, "\r", "end\r")]
     df = spark.createDataFrame(rows, "k int, a string, b string")
-    assert sorted(read_csv(spark, write_csv(df, str(tmp_path / "x")), df.schema).collect()) == sorted(df.collect())
+    for parts in (1, 3):
+        path = write_csv(df.coalesce(1) if parts == 1 else df.repartition(parts), str(tmp_path / str(parts)))
+        assert {tuple(r) for r in read_csv(spark, path, df.schema).collect()} == set(rows)
+
+
+def test_shop_ids_end_with_a_digit(spark):
+    # Made-up lines: only one carriage return at the end is dropped.
+    ends = {"": "ok", "\r": "ok", "\r\r": "bad_id", "\n": "bad_id", "\n\r": "bad_id", " ": "bad_id"}
+    lines = spark.createDataFrame([("shop", "5,City,7" + e) for e in ends] + [("shop", "5\n,City,7"), ("shop", "5,City,7,1.5\n")],
+                                  "feed string, line_text string")
+    assert [r.status for r in line_status(lines).collect()] == [*ends.values(), "bad_id", "bad_number"]
+    assert parse_shop_lines(lines).where("status = 'ok'").count() == 2
+    files = spark.createDataFrame([("pay/1.csv",), ("pay/1.csv\n",)], "file_name string")
+    assert feed_files(files, pattern="pay/*.csv").count() == 1
 
 
 def test_shops_survive_a_csv_reload(spark, odd):

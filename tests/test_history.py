@@ -44,7 +44,10 @@ def test_typed_events_are_read_by_month(spark, sf0001, tmp_path):
     for name, months in (("user_pay", ("history",)), ("user_view", None)):
         want, got = raw.periodic(name, months), typed.periodic(name, months)
         assert Counter(got.select(*want.columns).collect()) == Counter(want.collect())
+    # Plans show filters in full only if they may be long enough.
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plan = typed.periodic("user_pay", ("history",))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
     assert "source" in filters and "history" in filters and "time_stamp" not in plan
     assert Counter(labelling.all_examples(typed).collect()) == Counter(labelling.all_examples(raw).collect())
