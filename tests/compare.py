@@ -16,7 +16,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         p = Path(base) / f"{t}.parquet"
-        if p.exists():
+        if p.is_file():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
     return con
 
