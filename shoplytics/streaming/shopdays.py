@@ -1,116 +1,91 @@
 """Payments, views and view-led payments per shop and day, from files that land daily.
 
-Spark keeps a state for every user and shop: the times that may still matter. Each arriving row can change
-counts only once, and only these changes are written, so no batch reads what earlier ones wrote. Whatever
-order rows arrive in, the changes add up to the same counts.
+Payments and views meet in a join of two streams, whose state Spark keeps for as long as a match can
+still arrive. What is found is only ever added, so no batch reads what earlier ones wrote, and counts
+are distinct, so rows that repeat or arrive in another order change nothing.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterator
-from datetime import date, datetime, timedelta, timezone
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoplytics.functions.times import interval, parse_event_time, seconds_since_epoch
+from shoplytics.functions.times import ONE_DAY, interval, parse_event_time, seconds_since_epoch
+from shoplytics.operators.attribution import views_before_payment
 from shoplytics.session import new_run_dir
 from shoplytics.sources.tables import read_table
 
 LATENESS = timedelta(hours=48)
 #: How far files of one table may land out of order.
 DISORDER = timedelta(days=1)
-DAY = 24 * 3600
 TABLES = {"pay": "user_pay", "view": "user_view"}
-COUNTS = ("payments", "views", "led_payments")
-CHANGES = "shop_id long, event_date date, payments long, views long, led_payments long"
-STATE = "pays array<long>, led array<boolean>, views array<long>"
+EVENT = ("user_id", "shop_id", "event_time")
+FOUND = "kind string, user_id long, shop_id long, event_time timestamp_ntz, ahead boolean"
 
 
-def _month(seconds: int) -> tuple[int, int]:
-    when = datetime.fromtimestamp(seconds, timezone.utc)
-    return when.year, when.month
-
-
-def is_led(pay: int, views: list[int]) -> bool:
-    """Whether the last of the sorted view times up to `pay` lies within a day of it and in its month.
+def _arrivals(spark: SparkSession, landing: str, source: str, files_per_batch: int) -> DataFrame:
+    """Countable rows of one landed table: valid times that arrived within 48 hours.
 
-    If any view does, the last one does.
+    Rows that arrived before their event are `ahead`.
     """
-    at = bisect_right(views, pay)
-    return at > 0 and views[at - 1] > pay - DAY and _month(views[at - 1]) == _month(pay)
-
-
-def count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one user and shop add to the shop's days."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pays, led, views = state.get if state.exists else ([], [], [])
-    known, seen = dict(zip(pays, led)), set(views)
-    changes: Counter = Counter()
-    for rows in batches:
-        for source, second in zip(rows["source"].tolist(), rows["second"].tolist()):
-            if source == "pay" and second not in known:
-                known[second] = False
-                changes[second // DAY, 0] += 1
-            elif source == "view" and second not in seen:
-                seen.add(second)
-                changes[second // DAY, 1] += 1
-    views = sorted(seen)
-    for pay, before in known.items():
-        if not before and is_led(pay, views):
-            known[pay] = True
-            changes[pay // DAY, 2] += 1
-    # Rows of earlier events than this cannot count any more.
-    watermark = state.getCurrentWatermarkMs() // 1000
-    closed = watermark - int(LATENESS.total_seconds())
-    pays, views = [p for p in known if p >= closed], [v for v in views if v > closed - DAY]
-    if pays or views:
-        state.update((pays, [known[p] for p in pays], views))
-        last = max(max(pays, default=0), max(views, default=0) + DAY) + int(LATENESS.total_seconds())
-        state.setTimeoutTimestamp(max(last, watermark + 1) * 1000)
-    elif state.exists:
-        state.remove()
-    days = sorted({day for day, _ in changes})
-    if days:
-        yield pd.DataFrame({"shop_id": key[1], "event_date": [date(1970, 1, 1) + timedelta(days=d) for d in days]} |
-                           {name: [changes[d, i] for d in days] for i, name in enumerate(COUNTS)})
-
-
-def _arrivals(spark: SparkSession, landing: str, source: str, files_per_batch: int) -> DataFrame:
-    """Countable rows of one landed table: valid times that arrived within 48 hours."""
     rows = (spark.readStream.schema("user_id long, shop_id long, time_stamp string, landed_at timestamp_ntz, landed date")
             .option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/{source}"))
     rows = rows.withColumn("event_time", parse_event_time("time_stamp")).where(
         F.col("event_time").isNotNull() & (F.col("landed_at") <= F.col("event_time") + interval(LATENESS)))
-    return rows.select("user_id", "shop_id", F.lit(source).alias("source"), seconds_since_epoch("event_time").alias("second"),
+    return rows.select(*EVENT, (F.col("landed_at") < F.col("event_time")).alias("ahead"),
                        F.timestamp_seconds(seconds_since_epoch("landed_at")).alias("arrived")
                        ).withWatermark("arrived", f"{int(DISORDER.total_seconds())} seconds")
 
 
+def _led(pay: DataFrame, view: DataFrame) -> DataFrame:
+    """Payments with a view by the same user at the same shop in the day before and the same month.
+
+    Rows that are not ahead arrive within 48 hours of their event, so views and their payments arrive
+    at most three days apart; beyond that Spark drops them from the join's state.
+    """
+    p, v = pay.where("NOT ahead").alias("p"), view.where("NOT ahead").alias("v")
+    led = ((F.col("v.event_time") > F.col("p.event_time") - interval(ONE_DAY)) & (F.col("v.event_time") <= F.col("p.event_time"))
+           & (F.trunc("v.event_time", "month") == F.trunc("p.event_time", "month")))
+    together = ((F.col("p.arrived") >= F.col("v.arrived") - interval(LATENESS))
+                & (F.col("p.arrived") <= F.col("v.arrived") + interval(LATENESS + ONE_DAY)))
+    same = (F.col("p.user_id") == F.col("v.user_id")) & (F.col("p.shop_id") == F.col("v.shop_id"))
+    return p.join(v, same & led & together).select("p.*")
+
+
+def _counts(found: DataFrame) -> DataFrame:
+    """Distinct payments, views and led payments per shop and day.
+
+    Matches of rows that were ahead of their event, which the streams do not join, are added here.
+    """
+    events = found.withColumn("period", F.trunc("event_time", "month"))
+    pay, view = events.where("kind = 'pay'"), events.where("kind = 'view'")
+    late_matches = views_before_payment(pay.where("ahead"), view).unionByName(views_before_payment(pay, view.where("ahead")))
+    every = found.select("kind", *EVENT).unionByName(late_matches.select(
+        F.lit("led").alias("kind"), "user_id", "shop_id", F.col("pay_time").alias("event_time"))).distinct()
+    return every.groupBy("shop_id", F.to_date("event_time").alias("event_date")).agg(
+        *[F.count_if(F.col("kind") == kind).alias(name)
+          for kind, name in (("pay", "payments"), ("view", "views"), ("led", "led_payments"))])
+
+
 def count_landed(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Processes the files landed since the last run and returns the counts so far.
 
     `landing` holds the folders `pay` and `view`, whose files land in date order. If a run takes several
-    batches, files must also have been written in that order. Progress, state and changes belong
-    together: use `out` and `checkpoint` for one another only. The slower table decides which times are
-    kept, so either may land ahead.
+    batches, files must also have been written in that order. Progress, state and what was found
+    belong together: use `out` and `checkpoint` for one another only. The slower table decides what the
+    state keeps, so either may land ahead.
     """
-    rows = _arrivals(spark, landing, "pay", files_per_batch).unionByName(_arrivals(spark, landing, "view", files_per_batch))
-    changes = rows.groupBy("user_id", "shop_id").applyInPandasWithState(
-        count_changes, CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    query = (changes.writeStream.format("parquet").outputMode("append").option("path", out)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    pay, view = (_arrivals(spark, landing, source, files_per_batch) for source in ("pay", "view"))
+    rows = [df.select(F.lit(kind).alias("kind"), *EVENT, "ahead")
+            for kind, df in (("pay", pay), ("view", view), ("led", _led(pay, view)))]
+    query = (rows[0].unionByName(rows[1]).unionByName(rows[2]).writeStream.format("parquet").outputMode("append")
+             .option("path", out).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    found = spark.read.schema(CHANGES).parquet(out)
-    return found.groupBy("shop_id", "event_date").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    return _counts(spark.read.schema(FOUND).parquet(out))
 
 
 def land_daily(rows: DataFrame, folder: str) -> None:
@@ -135,9 +110,9 @@ def stream_restart_check(spark: SparkSession, tables: str, out: str | None = Non
             if stop:
                 rows = rows.where(day <= F.lit(stop).cast("date"))
             land_daily(rows, f"{landing}/{source}")
-        resumed = count_landed(spark, landing, f"{out}/changes", f"{out}/progress")
+        resumed = count_landed(spark, landing, f"{out}/found", f"{out}/progress")
         before = stop
-    whole = count_landed(spark, landing, f"{out}/whole/changes", f"{out}/whole/progress")
+    whole = count_landed(spark, landing, f"{out}/whole/found", f"{out}/whole/progress")
     differing = resumed.exceptAll(whole).count() + whole.exceptAll(resumed).count()
     if differing:
         raise RuntimeError(f"{differing} rows differ between the resumed and the uninterrupted pass")
