@@ -1,118 +1,229 @@
-"""Judging toxicity with a Kneser-Ney letter model for each class.
+"""Judging toxicity with a Kneser-Ney word model for each class.
 
-Toxic and ordinary texts each have a model of the next letter after the three before it. What a class
-has rarely or never seen falls back on lower orders that both classes share, counted by Kneser-Ney's
-rule: not how often a run of letters occurs but after how many different letters. A text's margin is
-its toxic log-likelihood less its ordinary one, per letter.
+Toxic and ordinary texts each have a model of the words they use. Rare words fall back on a model that
+both classes share, counted by Kneser-Ney's rule: not how often a word occurs but in how many texts. The
+discounts are set so that both classes leave the same mass to it; a word too rare to tell then weighs
+nothing. Toxic texts are mostly ordinary too, so they are modelled as ordinary words with a small share
+from the toxic model. A text's margin is its toxic log-likelihood less its ordinary one, per word.
+
+The counts are a table that grows with the labelled texts. Only words that weigh something are sent to
+score texts, a bounded number at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shoplytics.llm.labelled import calibrated, gather, score_texts
+from shoplytics.llm.labelled import calibrated
+from shoplytics.llm.texts import text_slices, utf8, word_hashes
+from shoplytics.session import stored
 
-#: Letters are 1-26 whatever their case, digits 27, other scripts 28-31, and all else 0.
-LETTERS = 32
-ORDER = 4
-RUNS = LETTERS ** ORDER
+#: Share of a toxic text's words that the toxic model explains.
+TOXIC_SHARE = 0.01
+#: What is taken off the counts of the class that has less mass to spare.
 DISCOUNT = 0.75
-CALIBRATED_TEXTS = 2000
+MOST_DISCOUNT = 1 << 12
+#: Texts of each label that turn margins into probabilities.
+CALIBRATED_TEXTS = 1000
+#: Words counted in a task before they are merged, and words sent at once.
+MERGED_WORDS = 2_000_000
+SENT_WORDS = 4_000_000
+
 
-SYMBOL = np.zeros(256, np.int64)
-SYMBOL[ord("a"):ord("z") + 1] = SYMBOL[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-SYMBOL[ord("0"):ord("9") + 1] = 27
-SYMBOL[128:] = 28 + np.arange(128) % 4
+def _merged(words: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct words in order, with their counts added up."""
+    if not len(words):
+        return [words, *counts]
+    order = np.argsort(words)
+    words = words[order]
+    first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+    return [words[first], *[np.add.reduceat(c[order], first) for c in counts]]
 
 
-def runs(data: np.ndarray) -> np.ndarray:
-    """Every letter of a text with the three before it as one number; texts start after a gap."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int64), SYMBOL[data]])
-    code = np.zeros(len(data), np.int64)
-    for i in range(ORDER):
-        code = code * LETTERS + symbols[i:i + len(data)]
-    return code
+def counted(hashes: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
+    """Distinct words, how often ordinary and toxic texts have them, and how many texts do.
+
+    `text` is the number of each word's text, in ascending order, and `toxic` the label of every text.
+    """
+    order = np.argsort(hashes, kind="stable")
+    words, text = hashes[order], text[order]
+    new = np.ones(len(words), np.int64)
+    new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
+    own = toxic[text]
+    return _merged(words, 1 - own, own, new)
 
 
-def interpolate(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities of the last letter of each run: discounted counts plus what `shorter` gives."""
-    rows = counts.reshape(-1, LETTERS)
-    total, kinds = rows.sum(axis=1, keepdims=True), (rows > 0).sum(axis=1, keepdims=True)
-    own = np.maximum(rows - DISCOUNT, 0) / np.maximum(total, 1)
-    rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-    base = np.broadcast_to(shorter.reshape(1, -1, LETTERS), (LETTERS, shorter.size // LETTERS, LETTERS))
-    return (own + rest * base.reshape(-1, LETTERS)).ravel()
+def text_means(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The mean of each text's values, 0 without any. `ends` are the values before each text and after the last."""
+    sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+    return (sums[ends[1:]] - sums[ends[:-1]]) / np.maximum(np.diff(ends), 1)
 
 
+@dataclass
 class Model:
-    """Log-likelihood ratios of all runs, from the counts of ordinary (0) and toxic (1) texts."""
-
-    def __init__(self, counts: np.ndarray):
-        followers = [counts.sum(axis=0)]
-        for _ in range(ORDER - 1):
-            followers.append((followers[-1].reshape(LETTERS, -1) > 0).sum(axis=0))
-        shared = followers.pop() + 0.5
-        shared = shared / shared.sum()
-        while len(followers) > 1:
-            shared = interpolate(followers.pop(), shared)
-        self.counts, self.shared = counts, shared
-        self.ratios = np.log(interpolate(counts[1], shared) / interpolate(counts[0], shared)).astype(np.float32)
-
-    def margin_without(self, codes: np.ndarray, label: int) -> float:
-        """The margin of a text of the given label had it not been counted."""
-        if not len(codes):
-            return 0.0
-        seen, times = np.unique(codes, return_counts=True)
-        before, place = np.unique(seen // LETTERS, return_inverse=True)
-        logs = []
-        for own in (0, 1):
-            rows = self.counts[own].reshape(-1, LETTERS)[before].astype(np.float64)
-            if own == label:
-                np.subtract.at(rows, (place, seen % LETTERS), times)
-            total, kinds = rows.sum(axis=1), (rows > 0).sum(axis=1)
-            rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            kept = np.maximum(rows[place, seen % LETTERS] - DISCOUNT, 0) / np.maximum(total, 1)[place]
-            logs.append(np.log(kept + rest[place] * self.shared[seen % self.shared.size]))
-        return float(((logs[1] - logs[0]) * times).sum() / times.sum())
+    """What the counts of single words are compared by: totals, discounts and the shared mass."""
+
+    ordinary: int
+    toxic: int
+    texts: int
+    words: int
+    discounts: tuple[float, float] = (DISCOUNT, DISCOUNT)
+    shared: float = 0.5
+
+    def probabilities(self, ordinary, toxic, texts, most=np.maximum) -> tuple:
+        """How likely each class has a word with these counts. Counts are arrays, or columns with their `most`."""
+        common = self.shared * (texts + 0.5) / (self.texts + 0.5 * self.words + 0.5)
+        return tuple(most(n - less, n * 0) / max(1, total) + common for n, less, total in zip(
+            (ordinary, toxic), self.discounts, (self.ordinary, self.toxic)))
+
+    def weight(self, ordinary, toxic, texts, log=np.log, most=np.maximum):
+        """log of how much likelier toxic texts have a word than ordinary ones."""
+        usual, worse = self.probabilities(ordinary, toxic, texts, most)
+        return log(worse / usual * TOXIC_SHARE + (1 - TOXIC_SHARE))
+
+    def set_discounts(self, tallies: dict[int, list[tuple[int, int]]]) -> None:
+        """Make both classes leave the same mass; `tallies` has (count, words with it) of each class."""
+        totals = self.ordinary, self.toxic
+
+        def left(own: int, discount: float) -> float:
+            return sum(min(n, discount) * words for n, words in tallies[own]) / max(1, totals[own])
+
+        own = int(left(1, DISCOUNT) > left(0, DISCOUNT))
+        self.shared = left(own, DISCOUNT) or 0.5
+        low, high = 0.0, float(MOST_DISCOUNT)
+        for _ in range(50):
+            middle = (low + high) / 2
+            low, high = (middle, high) if left(1 - own, middle) < self.shared else (low, middle)
+        self.discounts = (DISCOUNT, high) if own == 0 else (high, DISCOUNT)
+
+
+def count_words(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """word, ordinary, toxic and texts: the counts of all words of labelled texts. `known` has of and label."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[list[np.ndarray]] = []
+        for batch in text_slices(batches):
+            data, bounds = utf8(batch.column("text"))
+            hashes, ends = word_hashes(data, bounds)
+            toxic = batch.column("label").to_numpy().astype(np.int64)
+            found.append(counted(hashes, np.repeat(np.arange(len(toxic)), np.diff(ends)), toxic))
+            if sum(len(f[0]) for f in found) > MERGED_WORDS:
+                found = [_merged(*map(np.concatenate, zip(*found)))]
+                if len(found[0][0]) > MERGED_WORDS // 2:
+                    yield rows(found.pop())
+        if found:
+            yield rows(_merged(*map(np.concatenate, zip(*found))))
+
+    def rows(columns: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns],
+                                          ["word", "ordinary", "toxic", "texts"])
+
+    # Labels grow with the corpus, so they are never sent whole to every machine.
+    texts = docs.select("doc_id", "text").join(known.hint("merge"), F.col("doc_id") == F.col("of"))
+    return texts.select("text", "label").mapInArrow(count, "word long, ordinary long, toxic long, texts long").groupBy(
+        "word").agg(*[F.sum(c).alias(c) for c in ("ordinary", "toxic", "texts")])
+
+
+def fit(counts: DataFrame) -> Model:
+    model = Model(*[n or 0 for n in counts.agg(F.sum("ordinary"), F.sum("toxic"), F.sum("texts"), F.count("*")).first()])
+    tallies = {}
+    for own, name in enumerate(("ordinary", "toxic")):
+        tally = counts.where(F.col(name) > 0).groupBy(F.least(F.col(name), F.lit(MOST_DISCOUNT))).count()
+        # At most MOST_DISCOUNT rows.
+        tallies[own] = [tuple(r) for r in tally.collect()]
+    model.set_discounts(tallies)
+    return model
+
+
+def _margins_left_out(docs: DataFrame, known: DataFrame, counts: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and margins of about CALIBRATED_TEXTS texts of each label, judged as if not counted."""
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    lot = F.pmod(F.xxhash64("of"), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("label") == 1, CALIBRATED_TEXTS / sizes.get(1, 1)).otherwise(CALIBRATED_TEXTS / sizes.get(0, 1))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hashes, ends = word_hashes(*utf8(batch.column("text")))
+            codes = [hashes[a:b].view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(codes, pa.list_(pa.int64()))], ["label", "codes"])
+
+    # The sample is bounded, so it may go to every machine.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known.where(lot < share)), F.col("doc_id") == F.col("of"))
+    sample = stored(chosen.select("text", "label").mapInArrow(code, "label int, codes array<long>"), "judged-sample")
+    used = counts.join(sample.select(F.explode("codes").alias("word")).distinct(), "word").toPandas().sort_values("word")
+    table = {c: used[c].to_numpy(np.int64) for c in used.columns}
+    labels, margins = [], []
+    for label, codes in sorted((r["label"], r["codes"]) for r in sample.collect()):
+        words, times = np.unique(np.array(codes, np.int64), return_counts=True)
+        at = np.searchsorted(table["word"], words)
+        own = [table["ordinary"][at] - times * (label == 0), table["toxic"][at] - times * (label == 1), table["texts"][at] - 1]
+        labels.append(label)
+        margins.append(float((model.weight(*own) * times).sum() / max(1, len(codes))) if len(words) else 0.0)
+    return np.array(labels, np.int64), np.array(margins)
+
+
+def _scored(docs: DataFrame, weights: DataFrame, slope: float, offset: float, keep: list[str]) -> DataFrame:
+    """The columns `keep` and score, from the words' `weights` (word, part, weight).
+
+    If there are several parts, rows carry the margin so far from one to the next.
+    """
+    context = docs.sparkSession.sparkContext
+    parts = [r[0] for r in weights.select("part").distinct().orderBy("part").collect()] or [0]
+    rows = docs.select(*keep, F.col("text").alias("_text"), F.lit(0.0).alias("_margin"))
+    for part in parts:
+        held = weights.where(F.col("part") == part).select("word", "weight").toPandas().sort_values("word")
+        # At most about SENT_WORDS words.
+        sent = context.broadcast((held["word"].to_numpy(np.int64), held["weight"].to_numpy(np.float32)))
+
+        def judge(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            words, weight = sent.value
+            for batch in text_slices(batches, "_text"):
+                hashes, ends = word_hashes(*utf8(batch.column("_text")))
+                margins = batch.column("_margin").to_numpy()
+                if len(words) and len(hashes):
+                    codes = hashes.view(np.int64)
+                    at = np.minimum(np.searchsorted(words, codes), len(words) - 1)
+                    margins = margins + text_means(np.where(words[at] == codes, weight[at], np.float32(0)), ends)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(margins)], batch.schema.names)
+
+        rows = rows.mapInArrow(judge, rows.schema)
+        if part != parts[-1]:
+            # Written, so that a machine holds one part at a time.
+            rows = stored(rows, "partly-scored")
+    return rows.select(*keep, (1 / (1 + F.exp(-(F.col("_margin") * slope + offset)))).alias("score"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-                    keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+                    keep: Sequence[str] = ("doc_id",), sent_words: int = SENT_WORDS) -> DataFrame:
     """The columns `keep` of every row of `docs` (doc_id, text) and score, how likely label 1 is.
 
     `labels` (doc_id and the column `label`, 0 or 1) holds the rows to learn from; the models count all
-    of their texts. Margins become probabilities by a curve fitted to about 2,000 texts of each label,
+    of their texts. Margins become probabilities by a curve fitted to about 1,000 texts of each label,
     each judged as if it had not been counted. Null and empty texts are scored like others; with labels
-    of one kind only, all texts get that kind's score, and without labels 0.5.
+    of one kind only, all texts get that kind's score, and without labels 0.5. A column named score is
+    replaced.
     """
-    counts, sample = gather(docs, labels, label, runs, RUNS, CALIBRATED_TEXTS)
-    model = Model(counts)
-    context = docs.sparkSession.sparkContext
-    # Tables of RUNS numbers, whatever the corpus holds.
-    whole = context.broadcast(model)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column("label").to_pylist()
-            found = [whole.value.margin_without(np.frombuffer(c.as_buffer(), "<u4").astype(np.int64), y)
-                     for c, y in zip(batch.column("codes"), own)]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(found, pa.float64())], ["label", "margin"])
-
-    seen = sample.mapInArrow(judge, "label int, margin double").toPandas().sort_values(["margin", "label"])
-    own = seen["label"].to_numpy(np.int64)
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("of"), F.col(label).cast("int").alias("label"))
+    counts = stored(count_words(docs, known), "word-counts")
+    model = fit(counts)
+    own, margins = _margins_left_out(docs, known, counts, model)
     slope, offset = 0.0, 0.0
     if len(set(own)) == 2:
-        slope, offset = calibrated(seen["margin"].to_numpy(), own)
+        slope, offset = calibrated(margins, own)
     elif len(own):
         offset = 6.0 if own[0] else -6.0
-    ratios = context.broadcast(model.ratios)
 
-    def margins_of(texts: list[np.ndarray]) -> np.ndarray:
-        table = ratios.value
-        return np.array([float(table[runs(t)].mean(dtype=np.float64)) if len(t) else 0.0 for t in texts])
+    def most(a: Column, b: Column) -> Column:
+        return F.greatest(a, b.cast("double"))
 
-    return score_texts(docs, margins_of, slope, offset, list(keep))
+    weighs = (F.col("ordinary") > model.discounts[0]) | (F.col("toxic") > model.discounts[1])
+    weight = model.weight(F.col("ordinary"), F.col("toxic"), F.col("texts"), F.log, most)
+    parts = -(-counts.where(weighs).count() // sent_words) or 1
+    weights = counts.where(weighs).select("word", F.pmod(F.xxhash64("word"), F.lit(parts)).alias("part"), weight.alias("weight"))
+    return _scored(docs, weights, slope, offset, [c for c in keep if c != "score"])

@@ -1,10 +1,15 @@
 """Classifiers learn what marks a class from made-up texts and judge texts they have not seen."""
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from shoplytics.llm import toxicity
 from shoplytics.llm.quality import quality_scores
-from shoplytics.llm.toxicity import Model, runs, toxicity_scores
+from shoplytics.llm.texts import word_hashes
+from shoplytics.llm.toxicity import toxicity_scores
 
 
 def made_up(n, seed):
@@ -34,12 +39,37 @@ def test_unseen_texts_are_judged_right(spark, scores):
     assert scores(docs.limit(0), labels, "mark").count() == 0
 
 
-def test_model_probabilities_and_left_out_texts():
-    texts = [np.frombuffer(t, np.uint8) for t in (b"the cat sat", b"the dog ran on", b"a bad cat", b"bad bad dog")]
-    counts = np.zeros((2, 32 ** 4), np.int64)
-    for label, text in zip((0, 0, 1, 1), texts):
-        np.add.at(counts[label], runs(text), 1)
-    model = Model(counts)
-    assert model.shared.reshape(-1, 32).sum(axis=1) == pytest.approx(1)
-    assert model.ratios[runs(texts[3])].mean() > 0 > model.ratios[runs(texts[0])].mean()
-    assert model.margin_without(runs(texts[3]), 1) < model.ratios[runs(texts[3])].mean()
+def test_word_models_match_a_direct_calculation(spark):
+    # Made-up texts; probabilities follow from counting words by hand.
+    texts = ["the cat sat on the mat", "the dog ran", "a cat", "Bad BAD dog, bad cat!", "bad dog"]
+    toxic = [0, 0, 0, 1, 1]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(list(enumerate(toxic)), "of long, label int")
+    counts = toxicity.count_words(docs, known)
+    model = toxicity.fit(counts)
+    words = [re.findall("[a-z]+", t.lower()) for t in texts]
+    seen = [Counter(w for ws, y in zip(words, toxic) if y == own for w in ws) for own in (0, 1)]
+    within = Counter(w for ws in words for w in set(ws))
+    for own, discount in enumerate(model.discounts):
+        left = sum(min(n, discount) for n in seen[own].values()) / sum(seen[own].values())
+        assert left == pytest.approx(model.shared) and discount >= toxicity.DISCOUNT
+
+    def probability(own, word):
+        common = (within[word] + 0.5) / (sum(within.values()) + 0.5 * len(within) + 0.5)
+        return max(seen[own][word] - model.discounts[own], 0) / sum(seen[own].values()) + model.shared * common
+
+    # What is left is for words that no text has.
+    assert sum(probability(0, w) for w in within) + probability(0, "new") == pytest.approx(1)
+    got = {r.word: model.probabilities(r.ordinary, r.toxic, r.texts) for r in counts.collect()}
+    for word in within:
+        data = np.frombuffer(word.encode(), np.uint8)
+        code = int(word_hashes(data, np.array([0, len(data)]))[0].view(np.int64)[0])
+        assert got[code] == pytest.approx((probability(0, word), probability(1, word)))
+
+
+def test_words_sent_in_parts_give_the_same_scores(spark):
+    rows = made_up(200, 3)
+    docs = spark.createDataFrame([(*r[:2],) for r in rows] + [(None, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    whole, parts = ({r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, sent_words=n).collect()} for n in (10**6, 40))
+    assert whole == pytest.approx(parts) and len(whole) == 201
