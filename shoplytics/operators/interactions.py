@@ -56,6 +56,30 @@ def retention(events: DataFrame) -> DataFrame:
             .groupBy("shop_id", "first_month", "month").agg(F.count("*").alias("buyers")))
 
 
+def by_category(events: DataFrame, shops: DataFrame, names: list[str]) -> DataFrame:
+    """(month, level, *names, payments, buyers, shops) down the path of categories that `names` lists.
+
+    `events` has user_id, shop_id and event_time, one row per payment; `shops` one row per shop. Level 0
+    takes all payments together, each further level groups them by one more name; names below a row's
+    level are null. Every user counts once per group, so a group of any size spreads over its users.
+    """
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("level"), *[(F.col(name) if i < level else F.lit(None).cast("string")).alias(name)
+                                               for i, name in enumerate(names)])
+        for level in range(len(names) + 1)])
+    month = F.trunc("event_time", "month").alias("month")
+    paid = events.groupBy(month, "shop_id", "user_id").agg(F.count("*").alias("n"))
+    groups = ["month", "level", *names]
+    placed = paid.join(shops.select("shop_id", *names), "shop_id")
+    users = (placed.groupBy("month", *names, "user_id").agg(F.sum("n").alias("n"))
+             .select("month", "user_id", "n", F.inline(levels)).groupBy(*groups, "user_id").agg(F.sum("n").alias("payments")))
+    active = placed.select("month", "shop_id", *names).distinct().select("month", F.inline(levels))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    counted = users.select(*groups, "payments", one.alias("buyers"), none.alias("shops")).unionByName(
+        active.select(*groups, none.alias("payments"), none.alias("buyers"), one.alias("shops")))
+    return counted.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in ("payments", "buyers", "shops")])
+
+
 def similar_shops(pay: DataFrame, k: int = 10) -> DataFrame:
     """(shop_id, rank, similar_shop_id, common_buyers, similarity): each shop's k nearest by shared buyers.
 

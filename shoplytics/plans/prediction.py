@@ -16,6 +16,7 @@ from shoplytics.plans.common import Inputs, run_dir, written
 from shoplytics.plans.features import (FEATURE_COLUMNS, all_feature_rows, feature_rows, history_profiles,
                                        holdout, location_feature_rows)
 from shoplytics.plans.labelling import sampled_examples
+from shoplytics.session import stored
 
 STAGE2_SEED = 20160802
 
@@ -70,26 +71,37 @@ def purchase_model_unscaled(spark: SparkSession, tables: str, out: str | None =
     return train(spark, tables, out, cols=models.ALL_FEATURES, scale=False)[1]
 
 
+def _split_rows(spark: SparkSession, rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """`rows` computed once and written in a part to fit (90%) and one to score, both read back."""
+    fit_part, score_part = holdout(stored(rows, "tree-rows"), 0.1, STAGE2_SEED)
+    parts = fit_part.withColumn("part", F.lit("fit")).unionByName(score_part.withColumn("part", F.lit("score")))
+    table = written(spark, parts, f"{path}/rows", partition_by=["part"])
+    return table.where(F.col("part") == "fit"), table.where(F.col("part") == "score")
+
+
 def stage2_tree(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Depth-3 Gini tree on (first-stage prediction, city code), trained on 90%, scored on 10%."""
     path = run_dir(spark, "stage2_tree", out)
     model_path, _ = train(spark, tables, f"{path}/stage1")
     stage1 = models.load_model(model_path)
-    rows = all_feature_rows(Inputs(spark, tables)).where(F.col("period") == "test")
+    rows = all_feature_rows(Inputs(spark, tables).with_typed_events()).where(F.col("period") == "test")
     scored = stage1.transform(models.with_double_label(rows)).select(
         F.col("prediction").alias("predict"), "label", "city_number")
-    fit_part, score_part = holdout(scored, 0.1, STAGE2_SEED)
+    fit_part, score_part = _split_rows(spark, scored, path)
     tree = models.fit_stage2_tree(fit_part, ["predict", "city_number"])
+    models.save_model(tree, f"{path}/model")
     out_rows = tree.transform(models.with_double_label(score_part)).select(
         "predict", "city_number", F.col("label_d").alias("label"), "prediction")
     return written(spark, out_rows, f"{path}/predictions")
 
 
-def tree_regression(spark: SparkSession, tables: str) -> DataFrame:
+def tree_regression(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Indexes low-cardinality features, fits a regression tree on 90% of rows, scores the 10%."""
-    rows = all_feature_rows(Inputs(spark, tables)).where(F.col("period") == "train")
-    fit_part, score_part = holdout(rows, 0.1, STAGE2_SEED)
+    path = run_dir(spark, "tree_regression", out)
+    rows = all_feature_rows(Inputs(spark, tables).with_typed_events()).where(F.col("period") == "train")
+    fit_part, score_part = _split_rows(spark, rows.select(*FEATURE_COLUMNS), path)
     model = models.fit_tree_regressor(fit_part, models.MODEL_FEATURES)
+    models.save_model(model, f"{path}/model")
     return model.transform(models.with_double_label(score_part)).select(
         F.col("label_d").alias("label"), "prediction")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.hashing import java_string_hash
 from shoplytics.operators import approx, quality
-from shoplytics.operators.interactions import retention
+from shoplytics.operators.interactions import by_category, retention
+from shoplytics.operators.shops import distinct_shops
 from shoplytics.plans.common import Inputs
 
 
@@ -67,3 +68,10 @@ def approx_distinct_users_per_period(spark: SparkSession, tables: str) -> DataFr
 def shop_retention(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each shop's new buyers of a month pay there in that month and in later ones."""
     return retention(Inputs(spark, tables).valid("user_pay"))
+
+
+def category_month_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments, buyers and active shops per month down the three-level category path, with subtotals."""
+    inp = Inputs(spark, tables)
+    payments = inp.valid("user_pay").select("user_id", "shop_id", "event_time").distinct()
+    return by_category(payments, distinct_shops(inp.shops), ["cate_1_name", "cate_2_name", "cate_3_name"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators import models
 from shoplytics.operators.segments import fit_segments, nearest_centres, wssse
-from shoplytics.plans.prediction import train
+from shoplytics.plans.prediction import stage2_tree, train, tree_regression
 
 
 def test_planted_classifier_round_trip(spark, tmp_path):
@@ -66,3 +66,17 @@ def test_sweep_reports_each_k(spark):
     costs = sweep(vectors, [2, 4, 8])
     assert [k for k, _ in costs] == [2, 4, 8]
     assert all(c >= 0 for _, c in costs)
+
+
+def test_trees_score_only_rows_they_were_not_fitted_to(spark, sf0001, tmp_path):
+    for job, depth in ((stage2_tree, 3), (tree_regression, 5)):
+        out = str(tmp_path / job.__name__)
+        got = job(spark, sf0001, out)
+        parts = {r["part"]: r["count"] for r in spark.read.parquet(f"{out}/rows").groupBy("part").count().collect()}
+        assert got.count() == parts["score"] and 0.05 < parts["score"] / sum(parts.values()) < 0.15
+        tree = models.load_model(f"{out}/model").stages[-1]
+        assert 0 < tree.depth <= depth
+        # A tree that has learnt something errs less on new rows than their mean does.
+        rows = got.toPandas()
+        error = ((rows["label"] - rows["prediction"]) ** 2).mean()
+        assert error <= max(rows["label"].mean(), 1 - rows["label"].mean()) and (job is stage2_tree or error < rows["label"].var())
