@@ -25,7 +25,10 @@ from shoplytics.session import stored
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode's white space. Pieces never cross from other characters into it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-REMEMBERED = 100_000
+#: Longer texts are encoded in parts of about so many characters.
+PART_LETTERS = 1 << 18
+#: Texts with longer runs of white space are left to the slower `tokenizers` library.
+LONGEST_GAP = 50_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -41,8 +44,8 @@ def _byte_letters() -> dict[str, int]:
 class Encoder:
     """Token ids of texts by a byte-level BPE tokenizer file, as packed little-endian 32-bit numbers.
 
-    Texts are cut before white space, and the ids of recent cuts are remembered. The ids are those
-    that the `tokenizers` library gives for the whole text without added special tokens.
+    Long texts are cut where white space begins, which no token crosses. The ids are those that the
+    `tokenizers` library gives for the whole text without added special tokens.
     """
 
     def __init__(self, path: str):
@@ -55,19 +58,23 @@ class Encoder:
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in whole.get_vocab(with_added_tokens=False).items() if token not in added}
         self.encoding = tiktoken.Encoding("bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
-        self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
-        self.known: dict[str, bytes] = {}
+        self.whole = whole
+        self.cut = re.compile(f"(?<=[^{SPACE}])[{SPACE}]").search
+        self.gap = re.compile(f"[{SPACE}]{{{LONGEST_GAP}}}").search
 
-    def _learn(self, part: str) -> bytes:
-        ids = self.encoding.encode(part, allowed_special="all")
-        self.known[part] = packed = np.array(ids, "<u4").tobytes()
-        return packed
+    def _parts(self, text: str) -> Iterator[str]:
+        first = 0
+        while found := self.cut(text, first + PART_LETTERS):
+            yield text[first:found.start()]
+            first = found.start()
+        yield text[first:]
 
     def __call__(self, text: str) -> bytes:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known.get
-        return b"".join([known(part) or self._learn(part) for part in self.cut(text)])
+        if len(text) > LONGEST_GAP and self.gap(text):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = self._parts(text) if len(text) > PART_LETTERS else [text]
+        return b"".join([self.encoding.encode_to_numpy(part, allowed_special="all").astype("<u4", copy=False).tobytes()
+                         for part in parts])
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:

@@ -52,11 +52,14 @@ def test_mix_of_nothing(spark):
 
 
 TEXTS = ["a   b", "  a\n\n b  ", "x<|endoftext|>  y", " \t\n", "a\x1c b!\x1c", " don't  we'll　 z", "", None,
-         "same text", "same text", "long words " * 3000]
+         "same text", "same text", "long words " * 3000,
+         "gap" + " " * 60_000 + "\n end"]
 
 
-def test_encoder_agrees_with_the_tokenizer():
+@pytest.mark.parametrize("part", [packing.PART_LETTERS, 5])
+def test_encoder_agrees_with_the_tokenizer(part, monkeypatch):
     from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "PART_LETTERS", part)
     whole, parts = Tokenizer.from_file(TOKENIZER), packing.Encoder(TOKENIZER)
     for text in TEXTS:
         want = whole.encode(text or "", add_special_tokens=False).ids
