@@ -158,14 +158,15 @@ def _margins_left_out(docs: DataFrame, known: DataFrame, counts: DataFrame, mode
     sample = stored(chosen.select("text", "label").mapInArrow(code, "label int, codes array<long>"), "judged-sample")
     used = counts.join(sample.select(F.explode("codes").alias("word")).distinct(), "word").toPandas().sort_values("word")
     table = {c: used[c].to_numpy(np.int64) for c in used.columns}
-    labels, margins = [], []
-    for label, codes in sorted((r["label"], r["codes"]) for r in sample.collect()):
-        words, times = np.unique(np.array(codes, np.int64), return_counts=True)
+    found = []
+    for label, codes in sample.toPandas().itertuples(index=False):
+        words, times = np.unique(np.asarray(codes, np.int64), return_counts=True)
         at = np.searchsorted(table["word"], words)
         own = [table["ordinary"][at] - times * (label == 0), table["toxic"][at] - times * (label == 1), table["texts"][at] - 1]
-        labels.append(label)
-        margins.append(float((model.weight(*own) * times).sum() / max(1, len(codes))) if len(words) else 0.0)
-    return np.array(labels, np.int64), np.array(margins)
+        found.append((float((model.weight(*own) * times).sum() / len(codes)) if len(codes) else 0.0, label))
+    # In an order that does not depend on how Spark dealt the rows.
+    found.sort()
+    return np.array([label for _, label in found], np.int64), np.array([margin for margin, _ in found])
 
 
 def _scored(docs: DataFrame, weights: DataFrame, slope: float, offset: float, keep: list[str]) -> DataFrame:
