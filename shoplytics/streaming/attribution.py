@@ -50,8 +50,8 @@ def positive_batches(events: DataFrame, out: str, checkpoint: str,
             rows = tagged.where(F.col("source") == source).select(*KEYS).distinct()
             append_new(rows, f"{out}/{source}", KEYS)
         progress = df.groupBy("source").agg(F.max("landed_at").alias("landed_at")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["batch_id", "source"])
+            "batch_id", F.lit(batch_id).cast("long")).withColumn("run", F.lit(checkpoint))
+        append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["run", "batch_id", "source"])
         # Views and payments land at their own pace: the one further behind decides what is closed.
         seen = read_table(spark, f"{out}/progress").groupBy("source").agg(F.max("landed_at").alias("landed_at"))
         sources, watermark = seen.agg(F.count("*"), F.min("landed_at")).first()

@@ -45,8 +45,8 @@ def daily_payment_batches(pay: DataFrame, out: str, checkpoint: str,
         counted = typed.where(F.col("landed_at") <= _day_close(F.col("event_date"), allowance))
         append_new(counted.select(*ROW_KEYS).distinct(), f"{out}/rows", ROW_KEYS)
         progress = df.agg(F.max("landed_at").alias("landed_at")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["batch_id"])
+            "batch_id", F.lit(batch_id).cast("long")).withColumn("run", F.lit(checkpoint))
+        append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["run", "batch_id"])
         watermark = read_table(spark, f"{out}/progress").select(F.max("landed_at")).first()[0]
         if watermark is not None:
             rows = read_table(spark, f"{out}/rows")

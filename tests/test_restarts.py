@@ -53,3 +53,17 @@ def test_profiles_start_with_payments_that_do_not_count(spark, sf0001, tmp_path)
     pq.write_table(table.slice(0, table.num_rows - 5), land / "user_pay.parquet" / "rest.parquet")
     got = stream_user_profile_upsert(spark, str(land), out, checkpoint)
     assert _rows(got) == _rows(stream_user_profile_upsert(spark, sf0001, str(tmp_path / "whole")))
+
+
+@pytest.mark.parametrize("job, closed", [(stream_views_before_payment, "positives"), (stream_shop_daily_payments, "daily")])
+def test_a_new_checkpoint_goes_on_closing_days(spark, sf0001, tmp_path, job, closed):
+    # Progress of the first checkpoint's batches must not stand for those of the second.
+    land, out = _made(tmp_path / "land"), str(tmp_path / "out")
+    for name in ("user_pay", "user_view"):
+        _land(sf0001, land, name, (0.5,), 0)
+    job(spark, str(land), out, str(tmp_path / "first"))
+    for name in ("user_pay", "user_view"):
+        _land(sf0001, land, name, (0.5,), 1)
+    job(spark, str(land), out, str(tmp_path / "second"))
+    job(spark, sf0001, str(tmp_path / "whole"))
+    assert _rows(spark.read.parquet(f"{out}/{closed}")) == _rows(spark.read.parquet(str(tmp_path / "whole" / closed)))
