@@ -4,7 +4,8 @@ Equal fingerprints are one point. Points are split by their Hamming distance to
 ones to one side and far ones to the other, until a shard is small; the vantage points and the
 distances to split at come from a bounded sample, which affects only how even the shards are. A
 point also visits every shard whose region comes within the link distance of it, so every close pair
-meets in some shard. A shard splits its own points further in the same way and compares only within
+meets in some shard. Shards above a stated size are split again by Spark before any task holds one. A
+shard splits its own points further in the same way and compares only within
 the parts that the triangle inequality leaves. It returns links that join what it found close, never
 all pairs of a group of copies.
 """
@@ -12,6 +13,7 @@ all pairs of a group of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,10 @@ from shoplytics.session import stored
 SHARD_POINTS = 8192
 LEAF_POINTS = 256
 SAMPLED_FOR_SHARD = 32
-#: Splits before points reach their shard. Beyond that many shards, shards grow and split themselves.
+#: Splits that a sample on the driver decides, so at most 4,096 shards.
 MAX_DEPTH = 12
+#: Points, visiting ones included, that a task compares; larger shards are split further as tables.
+SHARD_LIMIT = 1 << 20
 
 
 def simhash(text: str, words: int = 3) -> int:
@@ -159,6 +163,60 @@ def close_links(points: np.ndarray, home: np.ndarray, reach: int) -> tuple[np.nd
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
+def _halved(visits: DataFrame, large: DataFrame, reach: int) -> DataFrame:
+    """The points of the shards in `large` (shard, points, pivot), split at the median distance to the pivot."""
+    away = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("pivot"))).cast("int")
+    met = visits.drop("parent").join(large, "shard").withColumn("away", away)
+    own = F.when(F.col("home"), F.col("away"))
+    edges = met.groupBy("shard").agg(
+        F.greatest(F.lit(0), F.least(F.percentile_approx(own, 0.5), F.max(own) - 1)).alias("edge"))
+    inner = F.col("away") <= F.col("edge")
+    near = F.when(F.col("away") - reach <= F.col("edge"), F.struct(
+        (F.col("shard") * 2).alias("shard"), (F.col("home") & inner).alias("home")))
+    far = F.when(F.col("away") + reach > F.col("edge"), F.struct(
+        (F.col("shard") * 2 + 1).alias("shard"), (F.col("home") & ~inner).alias("home")))
+    return met.join(edges, "shard").select(
+        "fingerprint", F.col("points").alias("parent"), F.explode(F.array_compact(F.array(near, far))).alias("to")
+    ).select("to.shard", "fingerprint", "to.home", "parent")
+
+
+def _in_cells(visits: DataFrame, dense: DataFrame) -> DataFrame:
+    """The points of the shards in `dense` (shard, points), dealt so that any two of a shard share a cell."""
+    blocks = F.ceil(F.col("points") * 3 / SHARD_LIMIT)
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    return visits.join(dense.select("shard", blocks.alias("blocks")), "shard").select(
+        "shard", F.explode(cells).alias("cell"), "fingerprint", "home")
+
+
+def bounded_shards(visits: DataFrame, reach: int) -> DataFrame:
+    """shard, cell, fingerprint and home of all `visits`, with at most about SHARD_LIMIT rows to a cell.
+
+    Larger shards are halved until they fit, each round as a table, so no task ever holds one. Where
+    the points lie so close that a half keeps over 7/8 of its shard, blocks of the shard's points
+    meet two at a time instead.
+    """
+    done = []
+    now = stored(visits.withColumn("parent", F.lit(None).cast("long")), "shards")
+    while True:
+        first = F.min(F.when(F.col("home"), F.struct(F.xxhash64("fingerprint").alias("lot"), "fingerprint")))
+        sizes = stored(now.groupBy("shard").agg(
+            F.count("*").alias("points"), F.first("parent").alias("parent"), first["fingerprint"].alias("pivot"),
+        ).where("pivot IS NOT NULL"), "shard-sizes")
+        stuck = F.coalesce(F.col("points") * 8 > F.col("parent") * 7, F.lit(False))
+        large = sizes.where(F.col("points") > SHARD_LIMIT)
+        fitting = sizes.where(F.col("points") <= SHARD_LIMIT).select("shard")
+        n_large, n_stuck = large.agg(F.count("*"), F.count_if(stuck)).first()
+        kept = now.join(fitting, "shard", "left_semi") if n_large or done else now
+        done.append(kept.select("shard", F.lit(0).cast("long").alias("cell"), "fingerprint", "home"))
+        if n_stuck:
+            done.append(_in_cells(now, large.where(stuck)))
+        if n_large == n_stuck:
+            return reduce(DataFrame.union, done)
+        now = stored(_halved(now, large.where(~stuck).select("shard", "points", "pivot"), reach), "shards")
+
+
 def linked_points(points: DataFrame, reach: int) -> DataFrame:
     """Links (a, b) between distinct values of `points` (fingerprint) at most `reach` bits apart.
 
@@ -187,8 +245,8 @@ def linked_points(points: DataFrame, reach: int) -> DataFrame:
                            shard["home"].to_numpy(bool), reach)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (points.select("fingerprint").mapInArrow(spread, "shard long, fingerprint long, home boolean")
-            .groupBy("shard").applyInPandas(link, "a long, b long"))
+    visits = points.select("fingerprint").mapInArrow(spread, "shard long, fingerprint long, home boolean")
+    return bounded_shards(visits, reach).groupBy("shard", "cell").applyInPandas(link, "a long, b long")
 
 
 def near_copies(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -52,6 +52,30 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, again.values()))
 
 
+@pytest.mark.parametrize("dense", [False, True])
+def test_no_shard_exceeds_the_limit(spark, monkeypatch, dense):
+    monkeypatch.setattr(simhash, "SHARD_LIMIT", 300)
+    monkeypatch.setattr(simhash, "MAX_DEPTH", 1)
+    monkeypatch.setattr(simhash, "SHARD_POINTS", 40)
+    if dense:
+        # All within three bits of one value, so that no distance parts them well.
+        bits = np.random.default_rng(5).integers(0, 64, (700, 3)).astype(np.uint64)
+        points = np.unique(np.bitwise_xor.reduce(np.uint64(1) << bits, axis=1))
+    else:
+        points = clustered_points(500, 4)
+    df = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint long")
+    whole = df.selectExpr("1L AS shard", "fingerprint", "true AS home")
+    sizes = simhash.bounded_shards(whole, 2).groupBy("shard", "cell").count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) <= 300
+    found = {r.node: r.component for r in components(simhash.linked_points(df, 2)).collect()}
+    want, met = brute_components(points, 2), {}
+    for p in points:
+        signed = int(p.view(np.int64))
+        met.setdefault(want[int(p)], set()).add(found.get(signed, signed))
+    assert all(len(m) == 1 for m in met.values())
+    assert len(set.union(*met.values())) == len(met)
+
+
 def test_near_copies_of_odd_rows(spark):
     # Made-up texts: copies, an edited copy, nulls and an extra column.
     text = " ".join(f"word{i % 97}x{i}" for i in range(3000))
