@@ -89,7 +89,7 @@ def members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
 
 def _fields(head: bytes) -> dict[str, str]:
     lines = head.decode().split("\r\n")[1:]
-    return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+    return {k.lower(): v.strip(" \t") for k, _, v in (line.partition(":") for line in lines)}
 
 
 def _page(urn: str | None) -> int | None:

@@ -34,7 +34,7 @@ def test_verdicts_match_trying_every_rule(spark):
 def test_archives_round_trip(spark):
     # Made-up pages: repeated payloads, nulls and a long one.
     page = "<p>\r\n\r\né</p>"
-    rows = [(1, "http://a/ b%", page), (5, None, page), (3, "u", page), (7, "u", None), (6, "u", ""), (None, "u", "x"),
+    rows = [(1, "http://a/ b%", page), (5, None, page), (3, "u\u00a0", page), (7, "u", None), (6, "u", ""), (None, "u", "x"),
             (9, "u\n", "long " * 60_000), (4, "u", "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     got = {r.page_id: r for r in warc.archive_pages(pages).collect()}
