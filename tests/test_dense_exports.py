@@ -5,22 +5,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.operators.vectors import vector_line
+from shoplytics.operators.vectors import parse_vector_line, sparse_from_pieces, vector_line
 from shoplytics.plans import interactions
 
 
 @pytest.mark.parametrize("size, slots, values", [
     (1, [0], [2.0]), (5, [0, 4], [1.0, 17.0]), (6, [2, 3], [10.0, 3.0]), (4, [0, 1, 2, 3], [1.0, 2.0, 3.0, 4.0])])
-def test_vector_lines_hold_every_slot(spark, size, slots, values):
+def test_vector_lines_return_as_they_were(spark, size, slots, values):
     made = spark.createDataFrame([(7, size, slots, values)], "id long, size int, slots array<int>, vals array<double>")
     line = made.select(vector_line(F.col("id"), F.col("size"), F.col("slots"), F.col("vals")).alias("line"))
     dense = [0.0] * size
     for slot, value in zip(slots, values):
         dense[slot] = value
     assert line.first()[0] == "7:" + " ".join(f"{v:.1f}" for v in dense)
+    uid, pieces = parse_vector_line(F.col("line"))
+    width, entries = sparse_from_pieces(F.col("pieces"))
+    got = line.select(uid.alias("id"), pieces.alias("pieces")).select("id", width, entries).first()
+    assert (got[0], got[1], [tuple(e) for e in got[2]]) == (7, size, list(zip(slots, values)))
 
 
-@pytest.mark.parametrize("export", [interactions.user_vector_export])
+@pytest.mark.parametrize("export", [
+    interactions.user_vector_export, interactions.user_vector_roundtrip])
 def test_dense_files_are_compressed_and_written_by_several_tasks(spark, sf0001, tmp_path, export):
     export(spark, sf0001, f"{tmp_path}/out")
     files = [p for p in Path(tmp_path, "out").iterdir() if p.name.startswith("part-")]
