@@ -25,7 +25,7 @@ def test_vector_lines_return_as_they_were(spark, size, slots, values):
 
 
 @pytest.mark.parametrize("export", [
-    interactions.user_vector_export, interactions.user_vector_roundtrip])
+    interactions.user_vector_export, interactions.user_vector_roundtrip, interactions.wide_user_export])
 def test_dense_files_are_compressed_and_written_by_several_tasks(spark, sf0001, tmp_path, export):
     export(spark, sf0001, f"{tmp_path}/out")
     files = [p for p in Path(tmp_path, "out").iterdir() if p.name.startswith("part-")]
