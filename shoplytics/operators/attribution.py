@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.times import ONE_DAY, interval, seconds_since_epoch
+from shoplytics.operators.spread import spread
 
 KEYS = ["period", "user_id", "shop_id"]
 
@@ -65,10 +66,10 @@ def attribute_views(pay: DataFrame, view: DataFrame,
     pays = (pay.select(*KEYS, F.col("event_time").alias("pay_time"))
             .withColumn("_b", _bucket("pay_time", lookback))
             .withColumn("bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b")))).drop("_b")
-            .repartition(*join_keys).dropDuplicates())
+            .transform(spread, *join_keys).dropDuplicates())
     views = (view.select(*KEYS, F.col("event_time").alias("view_time"))
              .withColumn("bucket", _bucket("view_time", lookback))
-             .repartition(*join_keys).dropDuplicates())
+             .transform(spread, *join_keys).dropDuplicates())
     cond = ((views.view_time > pays.pay_time - interval(lookback))
             & (views.view_time <= pays.pay_time))
     joined = pays.alias("p").join(
