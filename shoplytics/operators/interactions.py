@@ -62,22 +62,27 @@ def by_category(events: DataFrame, shops: DataFrame, names: list[str]) -> DataFr
     `events` has user_id, shop_id and event_time, one row per payment; `shops` one row per shop. Level 0
     takes all payments together, each further level groups them by one more name; names below a row's
     level are null. Every user counts once per group, so a group of any size spreads over its users.
+    Until the end a group goes by its lowest shop, as names can be long and every user repeats them.
     """
-    levels = F.array(*[
-        F.struct(F.lit(level).alias("level"), *[(F.col(name) if i < level else F.lit(None).cast("string")).alias(name)
-                                               for i, name in enumerate(names)])
-        for level in range(len(names) + 1)])
+    listed = shops.where(F.col("shop_id").isNotNull())
+    first = [F.min("shop_id").over(Window.partitionBy(*names[:level])) for level in range(1, len(names) + 1)]
+    everything = F.lit(None).cast("long")
+    placed_shops = stored(listed.select("shop_id", *names, F.array(everything, *first).alias("groups")), "shop-groups")
     month = F.trunc("event_time", "month").alias("month")
+    groups = ["month", "level", "first_shop"]
+    levels = F.posexplode("groups").alias("level", "first_shop")
     paid = events.groupBy(month, "shop_id", "user_id").agg(F.count("*").alias("n"))
-    groups = ["month", "level", *names]
-    placed = paid.join(shops.select("shop_id", *names), "shop_id")
-    users = (placed.groupBy("month", *names, "user_id").agg(F.sum("n").alias("n"))
-             .select("month", "user_id", "n", F.inline(levels)).groupBy(*groups, "user_id").agg(F.sum("n").alias("payments")))
-    active = placed.select("month", "shop_id", *names).distinct().select("month", F.inline(levels))
+    placed = paid.join(placed_shops.select("shop_id", "groups"), "shop_id")
+    users = (placed.groupBy("month", "groups", "user_id").agg(F.sum("n").alias("n"))
+             .select("month", "user_id", "n", levels).groupBy(*groups, "user_id").agg(F.sum("n").alias("payments")))
+    active = placed.select("month", "shop_id", "groups").distinct().select("month", levels)
     none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     counted = users.select(*groups, "payments", one.alias("buyers"), none.alias("shops")).unionByName(
         active.select(*groups, none.alias("payments"), none.alias("buyers"), one.alias("shops")))
-    return counted.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in ("payments", "buyers", "shops")])
+    totals = counted.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in ("payments", "buyers", "shops")])
+    named = totals.join(placed_shops.select(F.col("shop_id").alias("first_shop"), *names), "first_shop", "left")
+    return named.select("month", "level", *[F.when(F.col("level") > i, F.col(name)).alias(name)
+                                            for i, name in enumerate(names)], "payments", "buyers", "shops")
 
 
 def similar_shops(pay: DataFrame, k: int = 10) -> DataFrame:
