@@ -8,17 +8,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Bytes of files taken at once. Every batch reads the tables it adds to, so there should be few.
+BATCH_BYTES = 2 << 30
+
+
 def table_glob(base: str, name: str) -> str:
     """A glob that matches one table's Parquet file or folder in `base`."""
     return f"{base.rstrip('/')}/{{{name}.parquet}}"
 
 
-def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of `base` read as a stream of files, oldest first."""
+def read_stream(spark: SparkSession, base: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table of `base` read as a stream of files, oldest first, however many make up `batch_bytes`."""
     schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
     return (spark.readStream.schema(schema)
             .option("basePath", base)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(table_glob(base, name)))
 
 

@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from shoplytics.operators.events import payment_dedup
 from shoplytics.streaming.ingest import ingest_payment_batches
-from shoplytics.streaming.common import read_stream
+from shoplytics.streaming.common import read_stream, run_until_caught_up
 
 
 def test_ingest_payments_resumes(spark, sf0001, tmp_path):
@@ -24,3 +25,13 @@ def test_ingest_payments_resumes(spark, sf0001, tmp_path):
     want = Counter(tuple(r) for r in payment_dedup(spark.read.parquet(f"{sf0001}/user_pay.parquet"))
                    .select("user_id", "shop_id", "event_time", "first_landed_at").collect())
     assert got == want
+
+
+@pytest.mark.parametrize("batch_bytes, sizes", [(None, [10]), (1, [2] * 5)])
+def test_small_files_share_a_batch(spark, tmp_path, batch_bytes, sizes):
+    for i in range(5):
+        spark.range(2 * i, 2 * i + 2, 1, 1).write.mode("append").parquet(f"{tmp_path}/numbers.parquet")
+    found = []
+    numbers = read_stream(spark, str(tmp_path), "numbers", **({"batch_bytes": batch_bytes} if batch_bytes else {}))
+    run_until_caught_up(numbers, lambda df, batch_id: found.append(df.count()), f"{tmp_path}/checkpoint")
+    assert found == sizes
