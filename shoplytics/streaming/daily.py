@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.times import parse_event_time
+from shoplytics.operators.spread import spread
 from shoplytics.session import new_run_dir
-from shoplytics.streaming.common import append_new, read_stream, read_table, run_until_caught_up
+from shoplytics.streaming.common import append_new, read_stream, run_until_caught_up
 
 ALLOWANCE = timedelta(hours=48)
 DAY_KEYS = ["shop_id", "event_date"]
@@ -26,13 +27,18 @@ def _day_close(date_col, allowance: timedelta):
     return end + F.expr(f"INTERVAL {int(allowance.total_seconds())} SECONDS")
 
 
-def _counted(rows: DataFrame, watermark, allowance: timedelta) -> DataFrame:
-    """Counts of the days closed by `watermark`, or of all days without one."""
-    closed = rows if watermark is None else rows.where(
-        _day_close(F.col("event_date"), allowance) < F.lit(watermark))
-    return closed.groupBy(*DAY_KEYS).agg(
-        F.count_distinct("user_id", "event_time").alias("payments"),
-        F.count_distinct("user_id").alias("buyers"))
+def _counted(rows: DataFrame) -> DataFrame:
+    """Payments and buyers of each shop and day; rows meet by user first, so both are counted in one pass."""
+    times = (spread(rows.select(*ROW_KEYS), *DAY_KEYS, "user_id").distinct()
+             .groupBy(*DAY_KEYS, "user_id").agg(F.count("event_time").alias("times")))
+    return times.groupBy(*DAY_KEYS).agg(
+        F.sum(F.when(F.col("user_id").isNotNull(), F.col("times")).otherwise(0)).alias("payments"),
+        F.count("user_id").alias("buyers"))
+
+
+def _watermark(spark: SparkSession, out: str):
+    """The latest arrival seen, or None."""
+    return spark.read.parquet(f"{out}/progress").select(F.max("landed_at")).first()[0]
 
 
 def daily_payment_batches(pay: DataFrame, out: str, checkpoint: str,
@@ -47,10 +53,10 @@ def daily_payment_batches(pay: DataFrame, out: str, checkpoint: str,
         progress = df.agg(F.max("landed_at").alias("landed_at")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")).withColumn("run", F.lit(checkpoint))
         append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["run", "batch_id"])
-        watermark = read_table(spark, f"{out}/progress").select(F.max("landed_at")).first()[0]
+        watermark = _watermark(spark, out)
         if watermark is not None:
-            rows = read_table(spark, f"{out}/rows")
-            append_new(_counted(rows, watermark, allowance), f"{out}/daily", DAY_KEYS)
+            closed = _day_close(F.col("event_date"), allowance) < F.lit(watermark)
+            append_new(_counted(spark.read.parquet(f"{out}/rows").where(closed)), f"{out}/daily", DAY_KEYS)
 
     run_until_caught_up(pay, batch, checkpoint)
 
@@ -62,5 +68,6 @@ def stream_shop_daily_payments(spark: SparkSession, tables: str, out: str | None
     checkpoint = checkpoint or f"{out}/_checkpoint"
     daily_payment_batches(read_stream(spark, tables, "user_pay"), out, checkpoint)
     closed = spark.read.parquet(f"{out}/daily")
-    so_far = _counted(spark.read.parquet(f"{out}/rows"), None, ALLOWANCE)
+    still_open = _day_close(F.col("event_date"), ALLOWANCE) >= F.lit(_watermark(spark, out))
+    so_far = _counted(spark.read.parquet(f"{out}/rows").where(still_open))
     return closed.unionByName(so_far.join(closed.select(*DAY_KEYS), DAY_KEYS, "left_anti"))
