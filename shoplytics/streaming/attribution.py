@@ -23,12 +23,23 @@ KEYS = ["period", "user_id", "shop_id", "event_time"]
 POSITIVE_KEYS = ["period", "user_id", "shop_id", "pay_time"]
 
 
+def _watermark(spark: SparkSession, out: str):
+    """How far both views and payments have landed, or None until both have begun.
+
+    They land at their own pace: the one further behind decides what is closed.
+    """
+    progress = read_table(spark, f"{out}/progress")
+    if progress is None:
+        return None
+    seen = progress.groupBy("source").agg(F.max("landed_at").alias("landed_at"))
+    sources, watermark = seen.agg(F.count("*"), F.min("landed_at")).first()
+    return watermark if sources == 2 else None
+
+
 def _new_positives(spark: SparkSession, out: str, watermark, lateness: timedelta,
                    lookback: timedelta) -> DataFrame:
-    """Positives not yet emitted, of payments closed by `watermark` or of all without one."""
-    pay = spark.read.parquet(f"{out}/pay")
-    if watermark is not None:
-        pay = pay.where(F.col("event_time") + interval(lateness) < F.lit(watermark))
+    """Positives not yet emitted, of payments closed by `watermark`."""
+    pay = spark.read.parquet(f"{out}/pay").where(F.col("event_time") + interval(lateness) < F.lit(watermark))
     emitted = read_table(spark, f"{out}/positives")
     if emitted is not None:
         pay = pay.join(emitted.select(*POSITIVE_KEYS).withColumnRenamed("pay_time", "event_time"),
@@ -36,6 +47,17 @@ def _new_positives(spark: SparkSession, out: str, watermark, lateness: timedelta
     return views_before_payment(pay, spark.read.parquet(f"{out}/view"), lookback)
 
 
+def _open_positives(spark: SparkSession, out: str, watermark, lateness: timedelta,
+                    lookback: timedelta) -> DataFrame:
+    """Positives so far of payments that `watermark` has not closed, or of all without one."""
+    pay, view = spark.read.parquet(f"{out}/pay"), spark.read.parquet(f"{out}/view")
+    if watermark is not None:
+        opened = F.lit(watermark) - interval(lateness)
+        pay = pay.where(F.col("event_time") >= opened)
+        view = view.where(F.col("event_time") > opened - interval(lookback))
+    return views_before_payment(pay, view, lookback)
+
+
 def positive_batches(events: DataFrame, out: str, checkpoint: str,
                      lateness: timedelta = LATENESS, lookback: timedelta = ONE_DAY) -> None:
     """`events` carries a `source` column, 'pay' or 'view', beside the raw event columns."""
@@ -52,10 +74,8 @@ def positive_batches(events: DataFrame, out: str, checkpoint: str,
         progress = df.groupBy("source").agg(F.max("landed_at").alias("landed_at")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")).withColumn("run", F.lit(checkpoint))
         append_new(progress.where(F.col("landed_at").isNotNull()), f"{out}/progress", ["run", "batch_id", "source"])
-        # Views and payments land at their own pace: the one further behind decides what is closed.
-        seen = read_table(spark, f"{out}/progress").groupBy("source").agg(F.max("landed_at").alias("landed_at"))
-        sources, watermark = seen.agg(F.count("*"), F.min("landed_at")).first()
-        if sources == 2:
+        watermark = _watermark(spark, out)
+        if watermark is not None:
             append_new(_new_positives(spark, out, watermark, lateness, lookback), f"{out}/positives", POSITIVE_KEYS)
 
     run_until_caught_up(events, batch, checkpoint)
@@ -69,5 +89,6 @@ def stream_views_before_payment(spark: SparkSession, tables: str, out: str | Non
     pay = read_stream(spark, tables, "user_pay").withColumn("source", F.lit("pay"))
     view = read_stream(spark, tables, "user_view").withColumn("source", F.lit("view"))
     positive_batches(pay.unionByName(view), out, checkpoint)
-    so_far, kept = _new_positives(spark, out, None, LATENESS, ONE_DAY), read_table(spark, f"{out}/positives")
+    so_far = _open_positives(spark, out, _watermark(spark, out), LATENESS, ONE_DAY)
+    kept = read_table(spark, f"{out}/positives")
     return so_far if kept is None else kept.unionByName(so_far)

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from shoplytics.streaming import daily
+from shoplytics.streaming import attribution, daily
 from shoplytics.streaming.attribution import stream_views_before_payment
 from shoplytics.streaming.daily import stream_shop_daily_payments
 from shoplytics.streaming.profiles import stream_user_profile_upsert
@@ -71,10 +71,10 @@ def test_a_new_checkpoint_goes_on_closing_days(spark, sf0001, tmp_path, job, clo
 
 
 @pytest.mark.parametrize("job, table, kept", [
-    (stream_shop_daily_payments, "rows", "counts")])
+    (stream_views_before_payment, "pay", "pairs"), (stream_shop_daily_payments, "rows", "counts")])
 def test_what_is_closed_is_not_worked_out_again(spark, sf0001, tmp_path, monkeypatch, job, table, kept):
     # The last step of a run, after all batches, takes only rows that may still change.
-    module, name = {"counts": (daily, "_counted")}[kept]
+    module, name = {"pairs": (attribution, "views_before_payment"), "counts": (daily, "_counted")}[kept]
     sizes, step = [], getattr(module, name)
 
     def sized(rows, *others):
