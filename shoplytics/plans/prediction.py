@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.times import LABEL_PERIODS
 from shoplytics.operators import models
 from shoplytics.operators.shops import encode_shops, shop_attributes
+from shoplytics.operators.spread import spread
 from shoplytics.plans.common import Inputs, run_dir, written
 from shoplytics.plans.features import (FEATURE_COLUMNS, all_feature_rows, feature_rows, history_profiles,
                                        holdout, location_feature_rows)
@@ -72,11 +73,14 @@ def purchase_model_unscaled(spark: SparkSession, tables: str, out: str | None =
 
 
 def _split_rows(spark: SparkSession, rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """`rows` computed once and written in a part to fit (90%) and one to score, both read back."""
+    """`rows` computed once and written in a part to fit (90%) and one to score, both read back.
+
+    Alike rows take next to no room in files but much in memory, so those to fit are dealt over more tasks.
+    """
     fit_part, score_part = holdout(stored(rows, "tree-rows"), 0.1, STAGE2_SEED)
     parts = fit_part.withColumn("part", F.lit("fit")).unionByName(score_part.withColumn("part", F.lit("score")))
     table = written(spark, parts, f"{path}/rows", partition_by=["part"])
-    return table.where(F.col("part") == "fit"), table.where(F.col("part") == "score")
+    return spread(table.where(F.col("part") == "fit")), table.where(F.col("part") == "score")
 
 
 def stage2_tree(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
