@@ -88,9 +88,12 @@ def views_before_payment(pay: DataFrame, view: DataFrame,
 
 
 def unconverted_views(pay: DataFrame, view: DataFrame) -> DataFrame:
-    """Candidate negatives: view rows (repeats kept) of pairs with no payment in the period."""
-    paid = pay.select(*KEYS)
-    return (view.select(*KEYS, F.col("event_time").alias("view_time"))
+    """Candidate negatives: view rows (repeats kept) of pairs with no payment in the period.
+
+    Both sides are dealt over all tasks, as they take far more room sorted than exchanged.
+    """
+    paid = pay.select(*KEYS).transform(spread, *KEYS)
+    return (view.select(*KEYS, F.col("event_time").alias("view_time")).transform(spread, *KEYS)
             .join(paid, KEYS, "left_anti"))
 
 

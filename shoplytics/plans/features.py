@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplytics.operators.models import MODEL_FEATURES
 from shoplytics.operators.sampling import hash_split
 from shoplytics.operators.shops import distinct_shops, encode_shops, located_attributes, shop_attributes
+from shoplytics.operators.spread import spread
 from shoplytics.plans.common import Inputs, run_dir, written
 from shoplytics.plans.labelling import all_examples
 from shoplytics.sources.textio import read_labeled, write_csv
@@ -38,7 +39,8 @@ def user_profile(spark: SparkSession, tables: str, out: str | None = None) -> Da
 
 def feature_rows(examples: DataFrame, attributes: DataFrame, user_profiles: DataFrame) -> DataFrame:
     """Examples at known shops with the shop's attributes and the user's profile, zero-filled."""
-    joined = (examples.join(attributes, "shop_id")
+    # Dealt over all tasks, as the rows take far more room sorted than exchanged.
+    joined = (examples.join(attributes, "shop_id").transform(spread, "user_id")
               .join(user_profiles, "user_id", "left"))
     return joined.select(
         "period", "label", "view_times", *[c for c in attributes.columns if c != "shop_id"],
