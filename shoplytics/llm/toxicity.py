@@ -156,11 +156,14 @@ def _margins_left_out(docs: DataFrame, known: DataFrame, counts: DataFrame, mode
     # The sample is bounded, so it may go to every machine.
     chosen = docs.select("doc_id", "text").join(F.broadcast(known.where(lot < share)), F.col("doc_id") == F.col("of"))
     sample = stored(chosen.select("text", "label").mapInArrow(code, "label int, codes array<long>"), "judged-sample")
-    used = counts.join(sample.select(F.explode("codes").alias("word")).distinct(), "word").toPandas().sort_values("word")
-    table = {c: used[c].to_numpy(np.int64) for c in used.columns}
+    # Fetched as Arrow columns: as Python objects the numbers would take many times their size on the driver.
+    used = counts.join(sample.select(F.explode("codes").alias("word")).distinct(), "word").toArrow().sort_by("word")
+    table = {c: used[c].to_numpy() for c in used.column_names}
+    judged = sample.toArrow()
     found = []
-    for label, codes in sample.toPandas().itertuples(index=False):
-        words, times = np.unique(np.asarray(codes, np.int64), return_counts=True)
+    for label, codes in zip(judged["label"].to_pylist(), judged["codes"]):
+        codes = codes.values.to_numpy()
+        words, times = np.unique(codes, return_counts=True)
         at = np.searchsorted(table["word"], words)
         own = [table["ordinary"][at] - times * (label == 0), table["toxic"][at] - times * (label == 1), table["texts"][at] - 1]
         found.append((float((model.weight(*own) * times).sum() / len(codes)) if len(codes) else 0.0, label))
@@ -178,9 +181,10 @@ def _scored(docs: DataFrame, weights: DataFrame, slope: float, offset: float, ke
     parts = [r[0] for r in weights.select("part").distinct().orderBy("part").collect()] or [0]
     rows = docs.select(*keep, F.col("text").alias("_text"), F.lit(0.0).alias("_margin"))
     for part in parts:
-        held = weights.where(F.col("part") == part).select("word", "weight").toPandas().sort_values("word")
         # At most about SENT_WORDS words.
-        sent = context.broadcast((held["word"].to_numpy(np.int64), held["weight"].to_numpy(np.float32)))
+        held = weights.where(F.col("part") == part).select("word", F.col("weight").cast("float")).toArrow().sort_by("word")
+        sent = context.broadcast((held["word"].to_numpy(), held["weight"].to_numpy()))
+        del held
 
         def judge(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             words, weight = sent.value

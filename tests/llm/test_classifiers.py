@@ -73,3 +73,12 @@ def test_words_sent_in_parts_give_the_same_scores(spark):
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     whole, parts = ({r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, sent_words=n).collect()} for n in (10**6, 40))
     assert whole == pytest.approx(parts) and len(whole) == 201
+
+
+def test_word_counts_reach_the_driver_as_columns(spark, monkeypatch):
+    # Rows of Python objects would take many times the size of the numbers.
+    rows = made_up(60, 3)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    monkeypatch.setattr(type(docs), "toPandas", None)
+    assert toxicity_scores(docs, labels).count() == 60
