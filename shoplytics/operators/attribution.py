@@ -55,21 +55,27 @@ def view_outcomes(pay: DataFrame, view: DataFrame) -> DataFrame:
         *KEYS, F.col("event_time").alias("view_time"), (F.col("_paid") > 0).alias("matched"), "next_pay_time")
 
 
+def _without_copies(events: DataFrame, cols: list[str]) -> DataFrame:
+    """One row for each value of `cols`, sorted by them inside every partition."""
+    copy = F.row_number().over(Window.partitionBy(*cols).orderBy(cols[-1]))
+    return events.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
 def attribute_views(pay: DataFrame, view: DataFrame,
                     lookback: timedelta = ONE_DAY) -> DataFrame:
     """Distinct (period, user_id, shop_id, pay_time, view_time) with pay_time - lookback < view_time <= pay_time.
 
-    Both sides are hash-partitioned once on the join key (period, user, shop, bucket) and
-    de-duplicated inside those partitions, so the join needs no further shuffle.
+    Both sides are hash-partitioned once on the join key (period, user, shop, bucket). Copies are dropped
+    in the order that the join sorts by, so a task holds each side once and no table of seen rows.
     """
     join_keys = KEYS + ["bucket"]
     pays = (pay.select(*KEYS, F.col("event_time").alias("pay_time"))
             .withColumn("_b", _bucket("pay_time", lookback))
             .withColumn("bucket", F.explode(F.array(F.col("_b") - 1, F.col("_b")))).drop("_b")
-            .transform(spread, *join_keys).dropDuplicates())
+            .transform(spread, *join_keys).transform(_without_copies, [*join_keys, "pay_time"]))
     views = (view.select(*KEYS, F.col("event_time").alias("view_time"))
              .withColumn("bucket", _bucket("view_time", lookback))
-             .transform(spread, *join_keys).dropDuplicates())
+             .transform(spread, *join_keys).transform(_without_copies, [*join_keys, "view_time"]))
     cond = ((views.view_time > pays.pay_time - interval(lookback))
             & (views.view_time <= pays.pay_time))
     joined = pays.alias("p").join(

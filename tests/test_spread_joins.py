@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shoplytics.operators.attribution import unconverted_views
+from shoplytics.operators.attribution import attribute_views, unconverted_views
 from shoplytics.plans.features import feature_rows
 
 
@@ -28,3 +28,12 @@ def test_examples_meet_profiles_in_all_tasks(spark):
     assert _tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert sorted((r.score, r.pay_times) for r in found.collect()) == [
         (0, 0), (0, 0), (0, 0), (0, 1), (0, 3), (10, 0), (10, 0), (10, 0), (10, 2)]
+
+
+def test_views_meet_payments_without_tables_of_seen_rows(spark, capsys):
+    rows = spark.range(0, 12, 1, 3).selectExpr("'train' AS period", "id % 3 AS user_id", "1L AS shop_id",
+                                               "TIMESTAMP_NTZ'2016-07-01 10:00:00' AS event_time")
+    found = attribute_views(rows, rows)
+    found.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+    assert sorted(r.user_id for r in found.collect()) == [0, 1, 2]
