@@ -15,7 +15,9 @@ from shoplytics.session import stored
 
 #: Shops whose factors are sent to the tasks at once, and users scored at once.
 SHOP_BLOCK = 1 << 15
-USER_BLOCK = 256
+USER_BLOCK = 1024
+#: Shops scored at once: few at first, as those with the largest factors mostly hold the best.
+FIRST_SHOPS, MOST_SHOPS = 128, 4096
 
 
 def learn_taste(counts: DataFrame, rank: int = 4, seed: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -30,6 +32,48 @@ def learn_taste(counts: DataFrame, rank: int = 4, seed: int = 1) -> tuple[DataFr
     return model.userFactors, model.itemFactors
 
 
+def _k_best(scores: np.ndarray, slots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k highest scores of every row and their slots, best first, ties to the lower slot."""
+    rows, cols = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, -k, None])
+    order = np.lexsort((slots[rows, cols], -scores[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    rows, cols = rows[kept], cols[kept]
+    return scores[rows, cols].reshape(-1, k), slots[rows, cols].reshape(-1, k)
+
+
+def best_new_slots(users: np.ndarray, seen: tuple[np.ndarray, np.ndarray], factors: np.ndarray,
+                   k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Scores and slots of each user's k best slots without those `seen` (rows, slots), and the number of scores made.
+
+    A score is at most the product of both lengths. Slots are taken from the longest factors on, and a user
+    is done when no slot left can reach the k-th best score. Missing slots score -inf.
+    """
+    lengths = np.linalg.norm(factors, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    rows, places = seen[0], place[seen[1]]
+    # Rounding must not rule out a slot.
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)
+    best, slots = np.full((len(users), k), -np.inf), np.full((len(users), k), len(factors))
+    left, at, width, made = np.arange(len(users)), 0, FIRST_SHOPS, 0
+    while len(left) and at < len(order):
+        some = order[at:at + width]
+        scores = users[left] @ factors[some].T
+        made += scores.size
+        line = np.full(len(users), -1)
+        line[left] = np.arange(len(left))
+        known = (places >= at) & (places < at + width) & (line[rows] >= 0)
+        scores[line[rows[known]], places[known] - at] = -np.inf
+        best[left], slots[left] = _k_best(np.hstack([best[left], scores]), np.hstack(
+            [slots[left], np.broadcast_to(some, scores.shape)]), k)
+        at, width = at + width, min(2 * width, MOST_SHOPS)
+        if at < len(order):
+            left = left[reach[left] * lengths[order[at]] >= best[left, -1]]
+    return best, slots, made
+
+
 def _best_new(users: DataFrame, factors: np.ndarray, first: int, k: int) -> DataFrame:
     """(user_id, slot, score) of each user's k best among the slots from `first` on that are not in `seen`."""
 
@@ -37,16 +81,14 @@ def _best_new(users: DataFrame, factors: np.ndarray, first: int, k: int) -> Data
         for part in parts:
             for at in range(0, len(part), USER_BLOCK):
                 some = part[at:at + USER_BLOCK]
-                scores = np.stack(some["features"].to_numpy()).astype(np.float64) @ factors.T
-                found = []
-                for user, row, seen in zip(some["user_id"], scores, some["seen"]):
-                    seen = np.asarray(seen) - first
-                    row[seen[(seen >= 0) & (seen < len(row))]] = -np.inf
-                    least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                    near = np.flatnonzero((row >= least) & (row > -np.inf))
-                    near = near[np.argsort(-row[near], kind="stable")[:k]]
-                    found += [(user, first + slot, row[slot]) for slot in near.tolist()]
-                yield pd.DataFrame(found, columns=["user_id", "slot", "score"])
+                rows = np.repeat(np.arange(len(some)), some["seen"].map(len))
+                seen = np.concatenate(some["seen"].to_numpy()) - first
+                here = (seen >= 0) & (seen < len(factors))
+                scores, slots, _ = best_new_slots(np.stack(some["features"].to_numpy()).astype(np.float64),
+                                                  (rows[here], seen[here]), factors, k)
+                found = scores > -np.inf
+                yield pd.DataFrame({"user_id": np.repeat(some["user_id"].to_numpy(), found.sum(axis=1)),
+                                    "slot": first + slots[found], "score": scores[found]})
 
     return users.mapInPandas(scored, "user_id long, slot int, score double")
 

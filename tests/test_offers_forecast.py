@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,19 @@ def test_offers_without_payments(spark):
     counts = spark.createDataFrame([], "user_id long, shop_id long, n long")
     shops = spark.createDataFrame([(5, 0)], "shop_id long, slot int")
     assert taste.personal_offers(counts, shops).count() == 0
+
+
+def test_best_slots_are_found_without_scoring_all():
+    rng = np.random.default_rng(3)
+    users = rng.normal(size=(50, 4)) + 1
+    # Few shops are liked by many, most have short factors, and some are alike or were never paid at.
+    factors = (rng.normal(size=(6000, 4)) + 1) / np.arange(1, 6001)[:, None]
+    factors[10:20], factors[5000:] = factors[10], 0
+    factors = factors[rng.permutation(6000)]
+    rows, seen = np.repeat(np.arange(50), 40), np.argsort(-(users @ factors.T), axis=1)[:, :80:2].ravel()
+    scores, slots, made = taste.best_new_slots(users, (rows, seen), factors, 10)
+    every = users @ factors.T
+    every[rows, seen] = -np.inf
+    assert np.allclose(scores, -np.sort(-every, axis=1)[:, :10])
+    assert np.allclose(np.take_along_axis(every, slots, axis=1), scores)
+    assert made < every.size / 2
