@@ -33,11 +33,20 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def not_in_table(rows: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key is not in `current`.
+
+    Keys such as file names take few bytes in files and very many in memory, so Spark would take a large
+    table for a small one and send it whole through the driver.
+    """
+    return rows.join(current.select(*keys).hint("merge"), keys, "left_anti")
+
+
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Appends the rows whose key is not yet in the table at `path` (created on first use)."""
     current = read_table(rows.sparkSession, path)
     if current is not None:
-        rows = rows.join(current.select(*keys), keys, "left_anti")
+        rows = not_in_table(rows, current, keys)
     rows.write.mode("append").parquet(path)
 
 

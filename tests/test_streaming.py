@@ -7,7 +7,7 @@ import pytest
 
 from shoplytics.operators.events import payment_dedup
 from shoplytics.streaming.ingest import ingest_payment_batches
-from shoplytics.streaming.common import read_stream, run_until_caught_up
+from shoplytics.streaming.common import not_in_table, read_stream, run_until_caught_up
 
 
 def test_ingest_payments_resumes(spark, sf0001, tmp_path):
@@ -35,3 +35,13 @@ def test_small_files_share_a_batch(spark, tmp_path, batch_bytes, sizes):
     numbers = read_stream(spark, str(tmp_path), "numbers", **({"batch_bytes": batch_bytes} if batch_bytes else {}))
     run_until_caught_up(numbers, lambda df, batch_id: found.append(df.count()), f"{tmp_path}/checkpoint")
     assert found == sizes
+
+
+def test_keys_of_a_table_are_not_sent_through_the_driver(spark, tmp_path, capsys):
+    # Made-up lines: a file name repeats in every row, so the table takes few bytes on disk.
+    lines = spark.range(1000).selectExpr("'pay/2016-07/part.csv' AS file_name", "id AS line_no")
+    lines.where("line_no < 990").write.parquet(f"{tmp_path}/pay")
+    found = not_in_table(lines, spark.read.parquet(f"{tmp_path}/pay"), ["file_name", "line_no"])
+    assert sorted(r.line_no for r in found.collect()) == list(range(990, 1000))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
